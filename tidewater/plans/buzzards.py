@@ -21,6 +21,7 @@ from tidewater.functions import clock_seconds, combine_date_time, parse_mdy
 from tidewater.operators.joins import attach_dimension
 from tidewater.operators.quality import first_problem, has_text, none_flagged
 from tidewater.plans.observations import drop_order, order_key, project_observations
+from tidewater.plans.sqltext import clock, mdy, obs_select, stamp
 from tidewater.sources.tables import FILE_COLUMN, LINE_COLUMN, landed
 
 COALITION = "buzzards"
@@ -116,3 +117,45 @@ def typed_buzzards_samples_job(spark: SparkSession, root: str) -> DataFrame:
 def qc_code_usage_job(spark: SparkSession, root: str) -> DataFrame:
     """QC code usage with screening decisions."""
     return qc_code_usage(landed(spark, root, "buzzards_samples"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the landed tables as views.
+def _screen_sql(screen_time_qc: bool) -> str:
+    cols = list(BUZZARDS_QC_COLUMNS) + ([BUZZARDS_TIME_QC] if screen_time_qc else [])
+    codes = ", ".join(str(c) for c in BUZZARDS_REJECT_QC)
+    return " AND ".join(f"({c} IS NULL OR {c} NOT IN ({codes}))" for c in cols)
+
+
+def _curate_sql(screen_time_qc: bool) -> str:
+    date = mdy("b.samp_date")
+    ts = stamp(date, clock("b.time", with_seconds=False))
+    return f"""
+SELECT {obs_select(stn_id="b.stn_id", location="s.wqi_area", town="s.town", TEMP="b.temp_c", DO="b.do_mgl", PH="b.ph",
+                   SAL="b.sal_field", depth="b.totdep_m", lat="s.latitude", long="s.longitude", coalition="'buzzards'",
+                   date=date, timestamp=ts)}
+FROM buzzards_samples b LEFT JOIN buzzards_stations s ON b.stn_id IS NOT DISTINCT FROM s.stn_id
+WHERE b.stn_id IS NOT NULL AND b.stn_id <> '' AND {_screen_sql(screen_time_qc)}
+"""
+
+
+CURATE_BUZZARDS_SQL = _curate_sql(False)
+CURATE_BUZZARDS_WORKBOOK_SQL = _curate_sql(True)
+TYPED_BUZZARDS_SAMPLES_SQL = f"""
+SELECT stn_id, date, {stamp("date", clock("time", with_seconds=False))} AS timestamp,
+       temp_c, do_mgl, ph, sal_field, totdep_m,
+       CASE WHEN stn_id IS NULL OR stn_id = '' THEN 'station'
+            WHEN NOT ({_screen_sql(False)}) THEN 'qc'
+            WHEN NOT ({_screen_sql(True)}) THEN 'time_qc'
+            WHEN date IS NULL THEN 'date' END AS problem
+FROM (SELECT *, {mdy("samp_date")} AS date FROM buzzards_samples)
+"""
+QC_CODE_USAGE_SQL = f"""
+SELECT qc_column, code,
+       CASE WHEN code IS NULL THEN 'unflagged'
+            WHEN code IN ({", ".join(str(c) for c in BUZZARDS_REJECT_QC)}) THEN 'exclude'
+            WHEN code IN ({", ".join(str(c) for c in BUZZARDS_ACCEPT_QC)}) THEN 'include'
+            ELSE 'undefined' END AS decision,
+       count(*) AS rows
+FROM ({" UNION ALL ".join(f"SELECT '{c}' AS qc_column, CAST({c} AS INTEGER) AS code FROM buzzards_samples" for c in (*BUZZARDS_QC_COLUMNS, BUZZARDS_TIME_QC))})
+GROUP BY qc_column, code
+"""

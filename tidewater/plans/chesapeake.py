@@ -17,6 +17,7 @@ from tidewater.functions import clock_seconds, combine_date_time, parse_mdy
 from tidewater.operators.joins import attach_dimension
 from tidewater.operators.quality import first_problem, is_one_of
 from tidewater.plans.observations import drop_order, order_key, project_observations
+from tidewater.plans.sqltext import clock, mdy, obs_select, stamp
 from tidewater.sources.tables import FILE_COLUMN, LINE_COLUMN, landed
 
 COALITION = "eyesonthebay"
@@ -105,3 +106,31 @@ def typed_chesapeake_readings_job(spark: SparkSession, root: str) -> DataFrame:
 def chesapeake_layer_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Readings per layer code and parameter."""
     return layer_counts(landed(spark, root, "chesapeake_readings"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the landed tables as views.
+_DATE = mdy("r.sample_date")
+CURATE_CHESAPEAKE_SQL = f"""
+SELECT {obs_select(stn_id="r.station", location="s.station_description", town="s.county_city",
+                   TEMP="CASE WHEN r.parameter = 'WTEMP' THEN r.measure_value END",
+                   DO="CASE WHEN r.parameter = 'DO' THEN r.measure_value END",
+                   PH="CASE WHEN r.parameter = 'PH' THEN r.measure_value END",
+                   SAL="CASE WHEN r.parameter = 'SALINITY' THEN r.measure_value END",
+                   depth="r.total_depth", lat="r.latitude", long="r.longitude", coalition="'eyesonthebay'",
+                   date=_DATE, timestamp=stamp(_DATE, clock("r.sample_time")))}
+FROM chesapeake_readings r LEFT JOIN chesapeake_stations s ON r.station IS NOT DISTINCT FROM s.station
+WHERE r.layer = 'S '
+"""
+CHESAPEAKE_LAYER_COUNTS_SQL = """
+SELECT layer, parameter, count(*) AS rows, coalesce(layer = 'S ', false) AS surface
+FROM chesapeake_readings GROUP BY layer, parameter
+"""
+TYPED_CHESAPEAKE_READINGS_SQL = f"""
+SELECT station, date, {stamp("date", clock("sample_time"))} AS timestamp, layer, parameter, measure_value,
+       (total_depth IS NULL AND latitude IS NULL AND longitude IS NULL) AS short,
+       CASE WHEN layer IS NULL OR layer <> 'S ' THEN 'layer'
+            WHEN parameter IS NULL OR parameter NOT IN ('WTEMP', 'DO', 'PH', 'SALINITY') THEN 'parameter'
+            WHEN date IS NULL THEN 'date'
+            WHEN measure_value IS NULL THEN 'value' END AS problem
+FROM (SELECT *, {mdy("sample_date")} AS date FROM chesapeake_readings)
+"""

@@ -215,3 +215,46 @@ def approx_station_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def qc_rejection_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return qc_rejection_summary(spark, root)
+
+
+# Reference SQL (DuckDB) of the jobs above, over the landed tables as views.
+COMBINED_OBSERVATIONS_SQL = "\nUNION ALL\n".join(
+    f"({sql})" for sql in (wqp.CURATE_WQP_SQL, chesapeake.CURATE_CHESAPEAKE_SQL, buzzards.CURATE_BUZZARDS_SQL, ridoh.CURATE_RIDOH_SQL)
+)
+TOP_STATIONS_SQL = f"""
+SELECT stn_id, count(*) AS n FROM ({wqp.CURATE_WQP_DAILY_SQL}) GROUP BY stn_id ORDER BY n DESC, stn_id ASC NULLS LAST LIMIT 4
+"""
+ROWS_PER_SOURCE_SQL = f"""
+SELECT coalition, count(*) AS rows, count(DISTINCT stn_id) AS stations FROM ({COMBINED_OBSERVATIONS_SQL}) GROUP BY coalition
+"""
+COALITION_OVERVIEW_SQL = f"""
+SELECT coalition, count(DISTINCT stn_id) AS stations, count(*) AS rows, min(date) AS begin_date, max(date) AS end_date,
+       avg("TEMP") AS mean_temp, avg("DO") AS mean_do, avg("PH") AS mean_ph, avg("SAL") AS mean_sal
+FROM ({COMBINED_OBSERVATIONS_SQL}) GROUP BY coalition
+"""
+STATION_YEAR_COVERAGE_SQL = f"""
+SELECT coalition, stn_id, CAST(year(date) AS INTEGER) AS year, count(*) AS rows, count("TEMP") AS n_temp, count("DO") AS n_do,
+       count("PH") AS n_ph, count("SAL") AS n_sal, min(date) AS first_date, max(date) AS last_date
+FROM ({COMBINED_OBSERVATIONS_SQL}) GROUP BY ALL
+"""
+SHARED_STATION_IDS_SQL = f"""
+SELECT stn_id, count(DISTINCT coalition) AS coalitions, string_agg(DISTINCT coalition, ', ' ORDER BY coalition) AS names,
+       count(*) AS rows
+FROM ({COMBINED_OBSERVATIONS_SQL}) WHERE stn_id IS NOT NULL GROUP BY stn_id HAVING count(DISTINCT coalition) >= 2
+"""
+APPROX_STATION_COUNTS_SQL = f"""
+SELECT coalition, CAST(year(date) AS INTEGER) AS year, count(DISTINCT stn_id) AS stations, count(*) AS rows
+FROM ({COMBINED_OBSERVATIONS_SQL}) GROUP BY ALL
+"""
+QC_REJECTION_SUMMARY_SQL = f"""
+SELECT coalition, rows_read, rows_kept, rows_read - rows_kept AS rows_dropped FROM (
+    SELECT 'WQP' AS coalition, count(*) AS rows_read,
+           count(*) FILTER (WHERE {wqp._WANTED} AND {wqp._UNIT_OK}) AS rows_kept FROM wqp_results
+    UNION ALL
+    SELECT 'buzzards', count(*), count(*) FILTER (WHERE stn_id IS NOT NULL AND stn_id <> '' AND {buzzards._screen_sql(False)})
+    FROM buzzards_samples
+    UNION ALL
+    SELECT 'eyesonthebay', count(*), count(*) FILTER (WHERE layer = 'S ') FROM chesapeake_readings
+    UNION ALL
+    SELECT 'ridoh', count(*), count(*) FILTER (WHERE kept) FROM ({ridoh._READINGS_SQL}))
+"""

@@ -34,6 +34,7 @@ from tidewater.functions import midnight
 from tidewater.operators.joins import rows_with_keys
 from tidewater.operators.reshape import first_per_key, ordered_join
 from tidewater.plans.observations import project_observations
+from tidewater.plans.sqltext import quoted
 from tidewater.sources.tables import FILE_COLUMN, LINE_COLUMN, landed
 
 COALITION = "NWIS"
@@ -298,3 +299,41 @@ def curate_nwis_job(spark: SparkSession, root: str) -> DataFrame:
 def search_parameters_job(spark: SparkSession, root: str) -> DataFrame:
     """Gauge dictionary lines for the default code list."""
     return search_parameters(landed(spark, root, "parameter_codes"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the landed tables as views.
+_WANTED_LINES = f"data_type_cd = 'dv' AND parm_cd IN ({quoted(NWIS_CATALOG_PARAMETERS)})"
+_REGIONS = "substr(huc_cd, 1, 2) IN ('01', '02')"
+_REQUESTED = (
+    f"stat_cd = '{NWIS_DAILY_MEAN}' AND parm_cd IN ({quoted(NWIS_PARAMETER_COLUMNS)}) "
+    f"AND obs_date BETWEEN DATE '{NWIS_START}' AND DATE '{NWIS_END}'"
+)
+NWIS_SITES_IN_WATERSHEDS_SQL = f"SELECT * FROM nwis_catalog WHERE {_REGIONS} AND {_WANTED_LINES}"
+NWIS_DAILY_WIDE_SQL = f"""
+SELECT site_no, obs_date,
+       arg_max_null(value, received_at) FILTER (WHERE parm_cd = '00010') AS temp,
+       arg_max_null(value, received_at) FILTER (WHERE parm_cd = '00300') AS do,
+       arg_max_null(value, received_at) FILTER (WHERE parm_cd = '00400') AS ph,
+       arg_max_null(value, received_at) FILTER (WHERE parm_cd = '00480') AS sal,
+       arg_max_null(value, received_at) FILTER (WHERE parm_cd = '{NWIS_DISCHARGE}') AS discharge,
+       count(DISTINCT parm_cd) AS params
+FROM nwis_daily WHERE stat_cd = '{NWIS_DAILY_MEAN}' GROUP BY site_no, obs_date
+"""
+NWIS_COMPLETE_SITES_SQL = f"""
+SELECT site_no, string_agg(DISTINCT parm_cd, ', ' ORDER BY parm_cd) AS params, count(DISTINCT obs_date) AS days
+FROM nwis_daily WHERE {_REQUESTED} GROUP BY site_no HAVING count(DISTINCT parm_cd) = 3
+"""
+NWIS_REVISIONS_SQL = """
+WITH k AS (
+    SELECT site_no, parm_cd, count(*) AS n,
+           arg_min_null(value, received_at) AS first_value, arg_max_null(value, received_at) AS current_value,
+           arg_min_null(qualifier_cd, received_at) AS first_qualifier
+    FROM nwis_daily GROUP BY site_no, obs_date, parm_cd, stat_cd)
+SELECT site_no, parm_cd, count(*) AS revised_days, max(abs(current_value - first_value)) AS max_change,
+       count(*) FILTER (WHERE first_qualifier = 'P') AS provisional_first
+FROM k WHERE n > 1 GROUP BY site_no, parm_cd
+"""
+SEARCH_PARAMETERS_SQL = f"""
+SELECT * FROM parameter_codes
+WHERE source = 'NWIS' AND (parameter_cd IN ({quoted(NWIS_SEARCH_CODES)}) OR coalesce(contains(lower(parameter_nm), ''), false))
+"""

@@ -30,6 +30,7 @@ from tidewater.operators.joins import attach_dimension
 from tidewater.operators.order import preview
 from tidewater.operators.quality import first_problem, is_one_of
 from tidewater.plans.observations import drop_order, order_key, project_observations
+from tidewater.plans.sqltext import clock, mdy, num, obs_select, quoted, stamp
 from tidewater.schemas import ORDER_COLUMN
 from tidewater.sources.tables import FILE_COLUMN, LINE_COLUMN, landed
 
@@ -205,3 +206,70 @@ def ridoh_parameter_names_job(spark: SparkSession, root: str) -> DataFrame:
 def observation_preview_job(spark: SparkSession, root: str) -> DataFrame:
     """First six curated health-department rows in their own order."""
     return drop_order(preview(curated_ridoh(spark, root), F.col(ORDER_COLUMN)))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the landed tables as views.
+_READINGS_SQL = f"""
+    SELECT NULLIF(ww_id, '') AS ww_id, date, code, q, value, secs,
+           code IN ({quoted(RIDOH_CODE_COLUMNS)}) AND (q IS NULL OR q NOT IN ({quoted(RIDOH_REJECT_QUALIFIERS)})) AS kept,
+           concentration
+    FROM (SELECT *, {mdy("NULLIF(date_of_sample, '')")} AS date,
+                 NULLIF(qualifier_code, '') AS q,
+                 regexp_replace(NULLIF(parameter, ''), '.* - ', '', 's') AS code,
+                 {num("NULLIF(concentration, '')")} AS value,
+                 {clock("NULLIF(time, '')")} AS secs
+          FROM ridoh_readings)
+"""
+
+
+def _curate_sql(with_sampling_time: bool) -> str:
+    ts = stamp("d.date", "d.msecs") if with_sampling_time else "CAST(d.date AS TIMESTAMP)"
+    return f"""
+WITH r AS ({_READINGS_SQL}),
+d AS (
+    SELECT ww_id, date, count(*) FILTER (WHERE kept) AS k, floor(avg(secs)) AS msecs,
+           avg(value) FILTER (WHERE kept AND code = '00011') AS t,
+           avg(value) FILTER (WHERE kept AND code = '00300') AS o,
+           avg(value) FILTER (WHERE kept AND code = '00400') AS p,
+           avg(value) FILTER (WHERE kept AND code = '00480') AS s
+    FROM r GROUP BY ww_id, date)
+SELECT {obs_select(stn_id="d.ww_id", location="x.site_descr", town="x.town", TEMP="d.t", DO="d.o", PH="d.p", SAL="d.s",
+                   lat="x.lat_dd", long="x.lon_dd", coalition="'ridoh'", date="d.date", timestamp=ts)}
+FROM d LEFT JOIN ridoh_sites x ON d.ww_id IS NOT DISTINCT FROM x.ww_station
+WHERE d.k > 0
+"""
+
+
+CURATE_RIDOH_SQL = _curate_sql(True)
+CURATE_RIDOH_DAILY_SQL = _curate_sql(False)
+RIDOH_DAILY_MEANS_SQL = f"""
+WITH r AS ({_READINGS_SQL})
+SELECT ww_id, date, code AS parameter_code, avg(value) AS avg_concentration,
+       count(*) AS readings, count(value) AS valued
+FROM r WHERE kept GROUP BY ww_id, date, code
+"""
+RIDOH_MEAN_SAMPLING_TIME_SQL = f"""
+WITH r AS ({_READINGS_SQL})
+SELECT ww_id, date, {stamp("date", "floor(avg(secs) FILTER (WHERE date IS NOT NULL))")} AS avg_time,
+       count(secs) FILTER (WHERE date IS NOT NULL) AS timed
+FROM r GROUP BY ww_id, date
+"""
+TYPED_RIDOH_READINGS_SQL = f"""
+WITH r AS ({_READINGS_SQL})
+SELECT ww_id, date, {stamp("date", "secs")} AS timestamp, code, value, q AS qualifier_code,
+       CASE WHEN code IS NULL OR code NOT IN ({quoted(RIDOH_CODE_COLUMNS)}) THEN 'code'
+            WHEN q IN ({quoted(RIDOH_REJECT_QUALIFIERS)}) THEN 'qualifier'
+            WHEN date IS NULL THEN 'date'
+            WHEN NULLIF(concentration, '') IS NOT NULL AND value IS NULL THEN 'value' END AS problem
+FROM r
+"""
+RIDOH_QUALIFIER_USAGE_SQL = f"""
+SELECT NULLIF(qualifier_code, '') AS qualifier_code,
+       CASE WHEN NULLIF(qualifier_code, '') IN ({quoted(RIDOH_REJECT_QUALIFIERS)}) THEN 'exclude' ELSE 'include' END AS decision,
+       count(*) AS rows
+FROM ridoh_readings GROUP BY 1, 2
+"""
+RIDOH_PARAMETER_NAMES_SQL = """
+SELECT parameter_cd, regexp_replace(parameter_nm, ' -.*', '', 's') AS parameter_name
+FROM parameter_codes WHERE source = 'RIDOH'
+"""

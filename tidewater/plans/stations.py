@@ -102,3 +102,24 @@ def unmatched_station_keys_job(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_station_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Station keys listed more than once."""
     return duplicate_station_keys(spark, root)
+
+
+# Reference SQL (DuckDB) of the jobs above, over the landed tables as views.
+STATION_DIMENSION_SQL = """
+SELECT stn_id, location, town, lat, long, coalition, count(*) AS listings FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT CAST({key} AS VARCHAR) AS stn_id, CAST({loc} AS VARCHAR) AS location, CAST({town} AS VARCHAR) AS town, "
+    f"CAST({lat} AS DOUBLE) AS lat, CAST({lon} AS DOUBLE) AS long, '{coalition}' AS coalition FROM {table}"
+    for coalition, table, key, loc, town, lat, lon in STATION_LISTS
+) + "\n) GROUP BY ALL"
+UNMATCHED_STATION_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{coalition}' AS coalition, {rkey} AS stn_id, count(*) AS rows FROM {readings} "
+    f"WHERE {rkey} IS NOT NULL AND {rkey} <> '' AND {rkey} NOT IN (SELECT {lkey} FROM {listing} WHERE {lkey} IS NOT NULL) "
+    f"GROUP BY {rkey}"
+    for coalition, readings, rkey, listing, lkey in READING_KEYS
+)
+DUPLICATE_STATION_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{coalition}' AS coalition, {key} AS stn_id, count(*) AS listings, count(DISTINCT t) = 1 AS identical "
+    f"FROM (SELECT {key}, {table} AS t FROM {table}) GROUP BY {key} HAVING count(*) > 1"
+    for coalition, table, key, *_ in STATION_LISTS
+)

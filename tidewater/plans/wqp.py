@@ -35,6 +35,7 @@ from tidewater.operators.joins import attach_dimension, rows_with_keys
 from tidewater.operators.quality import accepted_unit, first_problem, is_one_of
 from tidewater.operators.reshape import first_per_key, first_present
 from tidewater.plans.observations import drop_order, order_key, project_observations
+from tidewater.plans.sqltext import clock, first_word as first_word_sql, num, obs_select, quoted, stamp, ymd
 from tidewater.sources.tables import FILE_COLUMN, LINE_COLUMN, landed
 
 COALITION = "WQP"
@@ -288,3 +289,71 @@ def late_wqp_lines_job(spark: SparkSession, root: str) -> DataFrame:
 def sites_in_states_job(spark: SparkSession, root: str) -> DataFrame:
     """Portal sites in the requested states."""
     return sites_in_states(landed(spark, root, "wqp_sites"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the landed tables as views.
+_WANTED = f"contains(file_name, '{FILE_MARK}') AND characteristic_name IN ({quoted(WQP_CHARACTERISTICS)})"
+_UNIT_OK = f"(result_measure_unit_code IS NOT NULL AND result_measure_unit_code NOT IN ({quoted(WQP_REJECTED_UNITS)}))"
+_TYPED = f"""
+    SELECT *, {stamp("date", clock("activity_start_time"))} AS timestamp
+    FROM (SELECT *, {ymd("activity_start_date")} AS date, {num("result_measure_value")} AS value,
+                 {first_word_sql("characteristic_name")} AS fw
+          FROM wqp_results)
+"""
+
+
+def _curate_sql(daily: bool) -> str:
+    keys = "monitoring_location_identifier, date" if daily else "file_name, monitoring_location_identifier, date, timestamp"
+    ts = "CAST(g.date AS TIMESTAMP)" if daily else "g.timestamp"
+    means = ", ".join(
+        f"avg(value) FILTER (WHERE fw = '{w}') AS {c}" for w, c in WQP_FIRST_WORD_COLUMNS.items()
+    )
+    return f"""
+WITH g AS (SELECT {keys}, {means} FROM ({_TYPED}) WHERE {_WANTED} AND {_UNIT_OK} GROUP BY {keys})
+SELECT {obs_select(stn_id="g.monitoring_location_identifier", location="s.monitoring_location_name", town="s.county_name",
+                   TEMP="g.TEMP", DO="g.DO", PH="g.PH", SAL="g.SAL", lat="s.lat", long="s.lon", coalition="'WQP'",
+                   date="g.date", timestamp=ts)}
+FROM g LEFT JOIN wqp_sites s ON g.monitoring_location_identifier IS NOT DISTINCT FROM s.monitoring_location_identifier
+"""
+
+
+CURATE_WQP_SQL = _curate_sql(False)
+CURATE_WQP_DAILY_SQL = _curate_sql(True)
+SITE_LAST_SEEN_SQL = f"""
+SELECT monitoring_location_identifier AS site, max(timestamp) AS end_date
+FROM ({_TYPED}) WHERE {_WANTED} GROUP BY 1
+"""
+WQP_SITE_METADATA_SQL = f"""
+SELECT * FROM wqp_sites
+WHERE monitoring_location_identifier IN (SELECT monitoring_location_identifier FROM wqp_results WHERE {_WANTED})
+"""
+TYPED_WQP_RESULTS_SQL = f"""
+SELECT result_id, file_name, line_no, monitoring_location_identifier AS stn_id, characteristic_name, date, timestamp,
+       value, result_measure_unit_code AS unit,
+       CASE WHEN NOT contains(file_name, '{FILE_MARK}') THEN 'file'
+            WHEN characteristic_name IS NULL OR characteristic_name NOT IN ({quoted(WQP_CHARACTERISTICS)}) THEN 'characteristic'
+            WHEN NOT {_UNIT_OK} THEN 'unit'
+            WHEN date IS NULL THEN 'date'
+            WHEN result_measure_value IS NOT NULL AND value IS NULL THEN 'value' END AS problem
+FROM ({_TYPED})
+"""
+WQP_DISTINCT_RESULTS_SQL = "SELECT DISTINCT * FROM wqp_results"
+WQP_UNIT_REJECTIONS_SQL = f"""
+SELECT characteristic_name, result_measure_unit_code AS unit, count(*) AS rows
+FROM wqp_results WHERE {_WANTED} AND NOT {_UNIT_OK} GROUP BY 1, 2
+"""
+CHARACTERISTIC_CATALOG_SQL = f"""
+SELECT characteristic_name, count(*) AS rows, {first_word_sql("characteristic_name")} AS first_word,
+       split_part(characteristic_name, ',', 1) AS before_comma,
+       characteristic_name IN ({quoted(WQP_CHARACTERISTICS)}) AS wanted
+FROM wqp_results GROUP BY characteristic_name
+"""
+LATE_WQP_LINES_SQL = f"""
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE date IS NOT NULL AND received_at > CAST(date AS TIMESTAMP) + INTERVAL 365 DAY) AS late,
+       count(*) FILTER (WHERE date IS NULL) AS undated, min(date) AS oldest_date
+FROM (SELECT *, {ymd("activity_start_date")} AS date FROM wqp_results) GROUP BY file_name
+"""
+SITES_IN_STATES_SQL = f"""
+SELECT *, replace(state_code, 'US:', '') AS state FROM wqp_sites WHERE state_code IN ({quoted(WQP_STATES)})
+"""
