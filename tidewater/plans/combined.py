@@ -48,10 +48,13 @@ def publish_observations(observations: DataFrame, path: str) -> None:
 
     Existing coalition/year partitions that the frame does not touch stay; the
     ones it holds are replaced. ``_ord`` is stored so the source order stays
-    recoverable for first-row rules.
+    recoverable for first-row rules. Rows are rebalanced on the partition
+    columns first, so each task writes few folders, and AQE splits a
+    coalition-year that holds far more rows than the others.
     """
     (
         observations.withColumn("year", F.year("date"))
+        .hint("rebalance", "coalition", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("coalition", "year")
