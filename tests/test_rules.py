@@ -12,6 +12,8 @@ from tidewater.plans.permits import wastewater_facilities
 from tidewater.plans.report import busiest_site_series, map_extent, marker_clusters
 from tidewater.plans.summary import station_summary
 from tidewater.plans.wqp import curate_wqp, curate_wqp_filled, unit_rejections
+from pyspark.sql.types import StructField, StructType
+
 from tidewater.schemas import OBSERVATION_SCHEMA, ORDER_TYPE
 
 from tests.helpers import ordered, rows
@@ -163,7 +165,7 @@ def observations(spark, data):
         row = {f.name: None for f in OBSERVATION_SCHEMA.fields}
         row.update(stn_id=stn, location=location, date=date, coalition=coalition)
         built.append(tuple(row[f.name] for f in OBSERVATION_SCHEMA.fields) + ((0, "f", line, None, None),))
-    schema = OBSERVATION_SCHEMA.add("_ord", ORDER_TYPE)
+    schema = StructType([*OBSERVATION_SCHEMA.fields, StructField("_ord", ORDER_TYPE)])
     return spark.createDataFrame(built, schema)
 
 
