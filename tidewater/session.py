@@ -26,3 +26,25 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the work root for one run of a job."""
     return f"{work_root(spark)}/tidewater/{name}/{uuid.uuid4().hex}"
+
+
+# Settings for large inputs: AQE sizes shuffle partitions from measured map
+# output, splits skewed join partitions (one station can hold a third of the
+# rows), and rebalances skewed partitions before partitioned writes.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure_for_scale(spark: SparkSession) -> None:
+    """Apply :data:`SCALE_SETTINGS` to a running session (runtime SQL settings only)."""
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
