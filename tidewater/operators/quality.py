@@ -47,3 +47,19 @@ def first_problem(checks: list[tuple[str, Column]]) -> Column:
             expr if expr is not None else F.lit(None).cast("string")
         )
     return expr
+
+
+def code_dictionary(spark, entries, code_type: str = "int"):
+    """A code dictionary (code, description, include_exclude) as a small literal table."""
+    return spark.createDataFrame(list(entries), f"code {code_type}, description string, include_exclude string")
+
+
+def drop_excluded(df, column: str, dictionary):
+    """Drop rows whose ``column`` is a code the dictionary excludes; null and unlisted codes pass.
+
+    The dictionary is a fixed literal list, so broadcasting it is bounded.
+    """
+    from pyspark.sql import functions as F
+
+    excluded = dictionary.where(F.col("include_exclude") == "exclude").select(F.col("code").alias("_excluded"))
+    return df.join(F.broadcast(excluded), df[column] == F.col("_excluded"), "left_anti")
