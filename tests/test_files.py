@@ -84,3 +84,29 @@ def test_workbook_rows_and_types(spark, scratch):
     with open(os.path.join(scratch, "book.xlsx"), "rb") as f:
         first = dict(sheet_rows(f.read(), 1))
     assert first[1] == {0: "cover"}
+
+
+def test_batch_publish_writes_every_output(spark, scratch):
+    from tests.conftest import data_dir
+    from tidewater.plans.publish import publish
+
+    out = os.path.join(scratch, "out")
+    publish(spark, data_dir("sf0.001"), out)
+    for part in ("curated/wqp", "curated/chesapeake", "sitemeta", "facilities", "validated/ridoh", "observations", "observations_export"):
+        assert os.path.isdir(os.path.join(out, part)), part
+    accepted = spark.read.parquet(os.path.join(out, "validated/ridoh")).where("NOT quarantined")
+    assert accepted.where(F.col("problem").isNotNull()).count() == 0
+    sitemeta = read_delimited(spark, os.path.join(out, "sitemeta"))
+    assert "monitoring_location_identifier" in sitemeta.columns and sitemeta.count() > 0
+    # A refresh of one coalition replaces only its partitions.
+    from tidewater.plans.combined import publish_observations, read_observations
+
+    table = os.path.join(out, "observations")
+    before = read_observations(spark, table).groupBy("coalition").count().collect()
+    ridoh_rows = read_observations(spark, table).where("coalition = 'ridoh'").limit(3)
+    publish_observations(spark.createDataFrame(ridoh_rows.collect(), ridoh_rows.schema), table)
+    after = {r["coalition"]: r["count"] for r in read_observations(spark, table).groupBy("coalition").count().collect()}
+    assert {r["coalition"]: r["count"] for r in before if r["coalition"] != "ridoh"} == {k: v for k, v in after.items() if k != "ridoh"}
+    years = {r["date"].year for r in ridoh_rows.collect() if r["date"] is not None}
+    refreshed = read_observations(spark, table).where("coalition = 'ridoh'").where(F.year("date").isin(list(years)))
+    assert refreshed.count() <= 3 and after["ridoh"] < {r["coalition"]: r["count"] for r in before}["ridoh"]
