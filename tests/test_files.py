@@ -104,9 +104,10 @@ def test_batch_publish_writes_every_output(spark, scratch):
     table = os.path.join(out, "observations")
     before = read_observations(spark, table).groupBy("coalition").count().collect()
     ridoh_rows = read_observations(spark, table).where("coalition = 'ridoh'").limit(3)
-    publish_observations(spark.createDataFrame(ridoh_rows.collect(), ridoh_rows.schema), table)
+    sample = ridoh_rows.collect()
+    publish_observations(spark.createDataFrame(sample, ridoh_rows.schema), table)
     after = {r["coalition"]: r["count"] for r in read_observations(spark, table).groupBy("coalition").count().collect()}
     assert {r["coalition"]: r["count"] for r in before if r["coalition"] != "ridoh"} == {k: v for k, v in after.items() if k != "ridoh"}
-    years = {r["date"].year for r in ridoh_rows.collect() if r["date"] is not None}
+    years = {r["date"].year for r in sample if r["date"] is not None}
     refreshed = read_observations(spark, table).where("coalition = 'ridoh'").where(F.year("date").isin(list(years)))
     assert refreshed.count() <= 3 and after["ridoh"] < {r["coalition"]: r["count"] for r in before}["ridoh"]
