@@ -77,7 +77,12 @@ def merge_batch(lines: DataFrame, batch_id: int, table: str) -> None:
     candidates = earliest_per_result(typed_deliveries(lines))
     existing = read_batches(spark, table, before=batch_id)
     if existing is not None:
-        kept = existing.groupBy("result_id").agg(F.min(F.struct(*DELIVERY_ORDER)).alias("_kept"))
+        # Only the batch's own results are looked up: the table's key columns
+        # are scanned, semi-joined to the batch's ids, and just those reduced.
+        touched = existing.select("result_id", *DELIVERY_ORDER).join(
+            candidates.select("result_id"), "result_id", "left_semi"
+        )
+        kept = touched.groupBy("result_id").agg(F.min(F.struct(*DELIVERY_ORDER)).alias("_kept"))
         candidates = (
             candidates.join(kept, "result_id", "left")
             .where(F.col("_kept").isNull() | (F.struct(*DELIVERY_ORDER) < F.col("_kept")))
