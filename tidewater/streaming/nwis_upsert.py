@@ -58,3 +58,8 @@ def nwis_daily_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed daily values below ``root`` into a fresh current-value table."""
     work = fresh_path(spark, "nwis_daily_upsert")
     return upsert(spark, root, f"{work}/table", f"{work}/checkpoint", file_pattern="nwis_daily.parquet")
+
+
+def compact(spark: SparkSession, table: str, new_table: str) -> None:
+    """Write the current values (one row per key, with delivery totals) as the first batch of ``new_table``."""
+    write_batch(read_current(spark, table), new_table, 0)

@@ -125,3 +125,12 @@ def wqp_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed portal results below ``root`` into a fresh result table."""
     work = fresh_path(spark, "wqp_stream_ingest")
     return ingest(spark, root, f"{work}/table", f"{work}/checkpoint", file_pattern="wqp_results.parquet")
+
+
+def compact(spark: SparkSession, table: str, new_table: str) -> None:
+    """Write the reduced result table (one row per result) as the first batch of ``new_table``.
+
+    Later merges can go on into ``new_table`` with the same checkpoint; the old
+    table is left for its owner to retire.
+    """
+    write_batch(read_results(spark, table, raw=True), new_table, 0)
