@@ -193,30 +193,37 @@ def qc_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rows_per_source_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and stations per coalition of the combined table."""
     return rows_per_source(combined(spark, root))
 
 
 def coalition_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stations, rows, sampling period and mean readings per coalition."""
     return coalition_overview(combined(spark, root))
 
 
 def station_year_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage per coalition, station and year."""
     return station_year_coverage(combined(spark, root))
 
 
 def shared_station_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Station ids used by more than one coalition."""
     return shared_station_ids(combined(spark, root))
 
 
 def approx_reading_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of each reading per coalition."""
     return reading_quantiles(combined(spark, root))
 
 
 def approx_station_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct stations (sketch) and rows per coalition and year."""
     return station_counts(combined(spark, root))
 
 
 def qc_rejection_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read, kept and dropped by each programme's screening."""
     return qc_rejection_summary(spark, root)
 
 
