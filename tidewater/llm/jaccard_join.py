@@ -12,7 +12,7 @@ fragments, which are worked on separately:
 3. Partial overlaps of candidates are counted by fragment and summed per pair.
 
 Equal sets count as one. In a group with an equal fragment, all are compared
-with its first document; what this links needs no further comparison. Pairs
+with the document that shares most of its set; what this links needs no further comparison. Pairs
 from different components that still could be similar follow. So groups of
 thousands of near copies don't give all their pairs, and no link is lost.
 
@@ -38,6 +38,7 @@ from tidewater.llm.tables import written
 
 FRAGMENT_BYTES = 16 << 20  # text per fragment of the first step, about
 BROADCAST_ROWS = 2_000_000
+SKETCH_WORDS = 8  # of 64 bits
 PARTS = 4  # fragments in which candidates are compared
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -145,7 +146,7 @@ def _cut_slice(ids: np.ndarray, sets: list[np.ndarray], fragments: int) -> pa.Re
 
 
 def gram_sets(texts: DataFrame, words: int) -> DataFrame:
-    """(doc_id, shared, node, size, grams): sorted n-gram hashes; equal sets have equal ``node``."""
+    """(doc_id, shared, node, size, grams, sketch): sorted n-gram hashes; equal sets have equal ``node``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,11 +155,17 @@ def gram_sets(texts: DataFrame, words: int) -> DataFrame:
                 sets = [s for _, s in _sets(part.column(1), words)]
                 node = np.array([mix(mix(s) + np.uint64(len(s))).sum() for s in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(node), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "shared", "node", "size", "grams"],
+                    [part.column(0), part.column(2), pa.array(node), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "shared", "node", "size", "grams", "sketch"],
                 )
 
-    return texts.select("doc_id", "text", "shared").mapInArrow(build, "doc_id long, shared long, node long, size long, grams array<long>")
+    return texts.select("doc_id", "text", "shared").mapInArrow(build, "doc_id long, shared long, node long, size long, grams array<long>, sketch array<long>")
+
+
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that each n-gram flips one of: two sketches differ in no more bits than their sets in n-grams."""
+    bits = np.bincount((mix(grams) >> np.uint64(20)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 @lru_cache(maxsize=8)
@@ -209,17 +216,21 @@ def linked(nodes: DataFrame, percent: int) -> DataFrame:
     keys = written(nodes.select("node", "size", "shared", "grams").mapInArrow(cut, "key long, node long, size long, shared long"), "keys")
     could = lambda a, b: (100 + percent) * F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"), F.col(f"{a}.size"), F.col(f"{b}.size")) >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
-    groups = keys.groupBy("key").agg(F.min(F.struct("node", "size", "shared")).alias("first"), F.max("node").alias("last")).where("first.node < last")
-    groups = groups.select("key", "first.*").alias("a")
-    tested = keys.alias("b").join(groups, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node")) & could("a", "b"))
-    tested = written(tested.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pairs")
+    # the document that shares most of its set is nearest to the others of its group
+    centre = F.max(F.struct("shared", "size", "node")).alias("centre")
+    groups = keys.groupBy("key").agg(centre, F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    groups = groups.select("key", "centre.*").alias("a")
+    tested = keys.alias("b").join(groups, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & could("a", "b"))
+    tested = written(tested.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct(), "pairs")
     links = written(similar(tested, nodes, percent), "similar")
 
     parts = components(links).withColumnsRenamed({"id": "node", "component_id": "part"})
     rows = keys.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     open_ = rows.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("key")
-    rows = written(rows.join(open_, "key"), "open")
-    across = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.node") < F.col("b.node")) & could("a", "b")
+    rows = written(rows.join(open_, "key").join(nodes.select("node", "sketch"), "node"), "open")
+    apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
+    across = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.node") < F.col("b.node")) & could("a", "b") & near
     pairs = rows.alias("a").join(rows.alias("b"), across).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
     return links.unionByName(similar(pairs, nodes, percent))
