@@ -128,7 +128,7 @@ def packed(rows: DataFrame, capacity: int = 4096) -> DataFrame:
     ranked = numbered(rows, "_rank", ["doc_id", "piece"], within="length")
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length, rank):  # noqa: ANN001, ANN202
+    def place(length, rank):
         import pandas as pd
 
         at = places[np.searchsorted(keys, length.to_numpy() << 48 | rank.to_numpy(), side="right") - 1]

@@ -101,14 +101,17 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", sample_
     model scores every text 0.5.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("label is not null")
-    share = sample_rows / max(rows.count(), 1)
+    rows = rows.withColumn("place", F.xxhash64("text"))
+    known = rows.count()
+    if not known:
+        return Model(np.zeros(0, np.int32), np.zeros(0, np.float32), 0.0)
+    share = sample_rows / known
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        rows = rows.where(F.pmod("place", F.lit(1_000_000)) < int(share * 1_000_000))
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema=pa.schema([("text", pa.string()), ("label", pa.float64())]))
-        table = table.take(pa.array(np.argsort(pd.util.hash_array(np.array(table["text"].to_pylist(), object).astype(str)), kind="stable")))
-        texts = pa.concat_arrays([c.cast(pa.large_string()) for c in table["text"].chunks]) if len(table) else pa.array([], pa.large_string())
+        table = pa.Table.from_batches(batches).sort_by("place")
+        texts = pa.concat_arrays([c.cast(pa.large_string()) for c in table["text"].chunks])
         model = fit(texts, table["label"].to_numpy())
         yield pa.RecordBatch.from_pydict(
             {"coordinates": [model.coordinates.tobytes()], "weights": [model.weights.tobytes()], "intercept": [model.intercept]}
