@@ -139,14 +139,14 @@ def test_toxicity_of_odd_rows(spark):
 
 
 PAGE = """<html><head><title>T</title></head><body><header>Site</header><nav><a>Menu</a></nav><div class='cookie-notice'>We use cookies</div>
-<div id=content><h1>A &amp; B</h1><p>One <b>bold</b>&nbsp;word<br>and {n}<p>Two</div><div>Same slogan</div><script>var x = '<p>no</p>';</script>
+<div id=content><h1>A &amp; B{n}</h1><p>One <b>bold</b>&nbsp;word<br>and {n}<p>Two</div><div>Same slogan</div><script>var x = '<p>no</p>';</script>
 <!-- <p>no</p> --><div class="comments"><p>Nice</p></div><form><p>Mail</p></form><footer>End</footer></body>"""
 
 
 def test_page_text_without_an_article(spark):
     rows = [(i, f"http://a.b/{i}", PAGE.replace("{n}", str(i))) for i in range(6)] + [(6, None, None), (7, "x", ""), (8, "http://c/", "plain &lt;text&gt;  <p"), (9, "http://d/9", "<article><p>In<aside>Out</aside></article><p>After")]
     found = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "A & B\nOne bold word and 3\nTwo"
+    assert found[3] == "A & B3\nOne bold word and 3\nTwo"
     assert (found[6], found[7], found[9]) == ("", "", "In")
     assert found[8].startswith("plain <text>")
 
