@@ -22,12 +22,12 @@ def test_tab_export_reads_back(spark, scratch):
     df = spark.createDataFrame(observation_rows(), OBSERVATION_SCHEMA)
     path = os.path.join(scratch, "export")
     write_delimited(df, path, sep="\t")
-    text = read_delimited(spark, path, columns=OBSERVATION_COLUMNS, sep="\t", na_strings=())
+    text = read_delimited(spark, path, columns=OBSERVATION_COLUMNS, sep="\t", na_strings=(), multi_line=True)
     got = {r["stn_id"]: r for r in text.collect()}
     assert got["A"]["TEMP"] == "21" and got["A"]["DO"] == "7.25" and got["A"]["timestamp"] == "2019-07-04 09:05:00"
     assert got["S "]["location"] == "tab\there" and got["S "]["town"] == "NA"
     assert got["Q"]["location"] == 'say "hi"\nnext'
-    back = read_delimited(spark, path, columns=OBSERVATION_COLUMNS, sep="\t")
+    back = read_delimited(spark, path, columns=OBSERVATION_COLUMNS, sep="\t", multi_line=True)
     typed = back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in OBSERVATION_SCHEMA.fields])
     assert sorted(typed.collect(), key=str) == sorted(df.collect(), key=str)
 
@@ -108,6 +108,4 @@ def test_batch_publish_writes_every_output(spark, scratch):
     publish_observations(spark.createDataFrame(sample, ridoh_rows.schema), table)
     after = {r["coalition"]: r["count"] for r in read_observations(spark, table).groupBy("coalition").count().collect()}
     assert {r["coalition"]: r["count"] for r in before if r["coalition"] != "ridoh"} == {k: v for k, v in after.items() if k != "ridoh"}
-    years = {r["date"].year for r in sample if r["date"] is not None}
-    refreshed = read_observations(spark, table).where("coalition = 'ridoh'").where(F.year("date").isin(list(years)))
-    assert refreshed.count() <= 3 and after["ridoh"] < {r["coalition"]: r["count"] for r in before}["ridoh"]
+    assert after["ridoh"] == len(sample)

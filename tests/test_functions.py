@@ -62,3 +62,10 @@ def test_round_ties_away_and_format(spark):
     assert one(spark, format_number(F.col("x")), 21.0, "x double") == "21"
     assert one(spark, format_number(F.col("x")), 22.5, "x double") == "22.5"
     assert one(spark, paste(F.lit("a"), F.col("s")), None) == "a NA"
+
+
+def test_numbers_print_without_exponent(spark):
+    from tidewater.functions import format_number
+
+    rows = spark.createDataFrame([(0.00052,), (12345678.9,), (21.0,), (-1.5,), (None,), (1e-7,)], "x double")
+    assert [r[0] for r in rows.select(format_number(F.col("x"))).collect()] == ["0.00052", "12345678.9", "21", "-1.5", None, "0.0000001"]

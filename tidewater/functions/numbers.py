@@ -27,9 +27,11 @@ def round_half_away(value: Column, digits: int = 2) -> Column:
 
 
 def format_number(value: Column) -> Column:
-    """Shortest decimal text of a number: 21.0 prints as '21', 22.5 as '22.5'."""
+    """Shortest decimal text of a number, without an exponent: 21.0 prints as '21', 5.2E-4 as '0.00052'."""
     as_double = value.cast("double")
     integral = (F.abs(as_double) < F.lit(1e15)) & (as_double == F.floor(as_double))
-    return F.when(integral, as_double.cast("bigint").cast("string")).otherwise(
-        as_double.cast("string")
-    )
+    text = as_double.cast("string")
+    digits = F.when(F.abs(as_double) < 1, text.try_cast("decimal(38,37)").cast("string")).otherwise(text.try_cast("decimal(38,18)").cast("string"))
+    digits = F.when(digits.contains("E"), F.format_string("%.37f", text.try_cast("decimal(38,37)"))).otherwise(digits)
+    plain = F.regexp_replace(digits, r"0+$", "")
+    return F.when(integral, as_double.cast("bigint").cast("string")).when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)

@@ -50,8 +50,8 @@ def first_problem(checks: list[tuple[str, Column]]) -> Column:
 
 
 def code_dictionary(spark, entries, code_type: str = "int"):
-    """A code dictionary (code, description, include_exclude) as a small literal table."""
-    return spark.createDataFrame(list(entries), f"code {code_type}, description string, include_exclude string")
+    """A code dictionary (code, include_exclude) as a small literal table."""
+    return spark.createDataFrame(list(entries), f"code {code_type}, include_exclude string")
 
 
 def drop_excluded(df, column: str, dictionary):

@@ -21,6 +21,7 @@ from tidewater.plans.observations import drop_order
 from tidewater.plans.summary import station_summary
 from tidewater.schemas import OBSERVATION_COLUMNS, ORDER_COLUMN, READING_COLUMNS
 from tidewater.session import fresh_path
+from tidewater.streaming.merge import read_batches
 from tidewater.sources.delimited import read_delimited, write_delimited
 from tidewater.sources.tables import landed
 
@@ -46,20 +47,24 @@ def combined(spark: SparkSession, root: str) -> DataFrame:
 def publish_observations(observations: DataFrame, path: str) -> None:
     """Write observations partitioned by coalition and year.
 
-    Existing coalition/year partitions that the frame does not touch stay; the
-    ones it holds are replaced. ``_ord`` is stored so the source order stays
-    recoverable for first-row rules. Rows are rebalanced on the partition
-    columns first, so each task writes few folders, and AQE splits a
-    coalition-year that holds far more rows than the others.
+    In an existing table the coalitions that the frame holds are replaced as a
+    whole, so years that a source no longer reports disappear; the others
+    stay. ``_ord`` is stored so the source order stays recoverable for
+    first-row rules. Rows are rebalanced on the partition columns first, so
+    each task writes few folders, and AQE splits a coalition-year that holds
+    far more rows than the others.
     """
-    (
-        observations.withColumn("year", F.year("date"))
-        .hint("rebalance", "coalition", "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("coalition", "year")
-        .parquet(path)
-    )
+    spark = observations.sparkSession
+    fresh = read_batches(spark, path) is None
+    target = path if fresh else fresh_path(spark, "refresh")
+    rows = observations.withColumn("year", F.year("date")).hint("rebalance", "coalition", "year")
+    rows.write.partitionBy("coalition", "year").parquet(target)
+    if fresh:
+        return
+    staged = spark.read.parquet(target)
+    for (coalition,) in staged.select("coalition").distinct().collect():  # one of a handful of programmes each
+        part = staged.where(F.col("coalition") == coalition).drop("coalition").hint("rebalance", "year")
+        part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(f"{path}/coalition={coalition}")
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +86,7 @@ def export_combined_tsv_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the combined table as a tab-separated export and return it read back as text."""
     target = fresh_path(spark, "combined_export")
     write_delimited(drop_order(combined(spark, root)), target, sep="\t")
-    return read_delimited(spark, target, columns=OBSERVATION_COLUMNS, sep="\t", na_strings=())
+    return read_delimited(spark, target, columns=OBSERVATION_COLUMNS, sep="\t", na_strings=(), multi_line=True)
 
 
 def station_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -164,7 +164,7 @@ def daily_wide(daily: DataFrame) -> DataFrame:
     }
     return rows.groupBy("site_no", "obs_date").agg(
         *[F.max_by("value", F.when(F.col("parm_cd") == p, F.col("received_at"))).alias(c) for c, p in wide.items()],
-        F.count_distinct("parm_cd").alias("params"),
+        F.size(F.collect_set("parm_cd")).cast("bigint").alias("params"),
     )
 
 
@@ -172,14 +172,15 @@ def revisions(daily: DataFrame) -> DataFrame:
     """Per site and parameter: revised keys, the largest change, and revisions of provisional values."""
     per_key = daily.groupBy(*DAILY_KEY).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.min_by(F.struct("value", "qualifier_cd"), F.col("received_at")).alias("_first"),
+        F.min_by("value", F.col("received_at")).alias("_first"),
+        F.min_by(F.col("qualifier_cd") == "P", F.col("received_at")).alias("_provisional"),
         F.max_by("value", F.col("received_at")).alias("_current"),
     ).where(F.col("_rows") > 1)
-    change = F.abs(F.col("_current") - F.col("_first.value"))
+    change = F.abs(F.col("_current") - F.col("_first"))
     return per_key.groupBy("site_no", "parm_cd").agg(
         F.count(F.lit(1)).alias("revised_days"),
         F.max(change).alias("max_change"),
-        F.count(F.when(F.col("_first.qualifier_cd") == "P", 1)).alias("provisional_first"),
+        F.count(F.when(F.col("_provisional"), 1)).alias("provisional_first"),
     )
 
 

@@ -89,8 +89,9 @@ def curate_wqp(results: DataFrame, sites: DataFrame) -> DataFrame:
     """
     t = typed(selected(results))
     grouped = t.groupBy("file_name", SITE, "date", "timestamp").agg(
-        F.min(F.struct("file_name", "line_no")).alias("_first"), *_reading_means()
+        F.min("line_no").alias("_line"), *_reading_means()
     )
+    grouped = grouped.withColumn("_first", F.struct("file_name", F.col("_line").alias("line_no"))).drop("_line")
     return _with_sites(grouped, sites, F.col("timestamp"))
 
 
@@ -153,7 +154,7 @@ def last_seen(results: DataFrame) -> DataFrame:
 
 def site_metadata(results: DataFrame, sites: DataFrame) -> DataFrame:
     """Listings of every site seen among the wanted lines (a semi-join; listings kept whole)."""
-    seen = results.where(wanted_lines()).select(SITE)
+    seen = results.where(wanted_lines()).select(SITE).distinct()
     return rows_with_keys(sites, seen, SITE, SITE)
 
 

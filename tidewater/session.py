@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,15 +17,7 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-            )
-        # A local session has one machine, so a fresh local folder is shared by
-        # all its executor threads.
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
     return root.rstrip("/")
 
 

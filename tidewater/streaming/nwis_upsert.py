@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.session import fresh_path
-from tidewater.streaming.merge import parquet_stream, read_batches, run_available, write_batch
+from tidewater.streaming.merge import parquet_stream, read_batches, run_available, table_pattern, write_batch
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -43,7 +43,10 @@ def merge_batch(rows: DataFrame, batch_id: int, table: str) -> None:
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """Current value per key over all merged batches, with the total delivery count."""
-    return latest_per_key(read_batches(spark, table).drop("batch"), count_column="deliveries")
+    rows = read_batches(spark, table)
+    if rows is None:
+        return latest_per_key(spark.createDataFrame([], DAILY_SCHEMA))
+    return latest_per_key(rows.drop("batch"), count_column="deliveries")
 
 
 def upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -57,7 +60,7 @@ def upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
 def nwis_daily_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed daily values below ``root`` into a fresh current-value table."""
     work = fresh_path(spark, "nwis_daily_upsert")
-    return upsert(spark, root, f"{work}/table", f"{work}/checkpoint", file_pattern="nwis_daily.parquet")
+    return upsert(spark, table_pattern(root, "nwis_daily"), f"{work}/table", f"{work}/checkpoint")
 
 
 def compact(spark: SparkSession, table: str, new_table: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidewater.functions import clock_seconds, combine_date_time, parse_ymd, to_number
 from tidewater.plans import wqp
 from tidewater.session import fresh_path
-from tidewater.streaming.merge import parquet_stream, read_batches, run_available, write_batch
+from tidewater.streaming.merge import parquet_stream, read_batches, run_available, table_pattern, write_batch
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -68,32 +68,18 @@ def earliest_per_result(rows: DataFrame) -> DataFrame:
 
 
 def merge_batch(lines: DataFrame, batch_id: int, table: str) -> None:
-    """Merge one micro-batch of result lines into ``table``.
+    """Add one micro-batch of result lines: the earliest delivery of each of its results.
 
-    Only results that are new, or whose delivery here is earlier than the one
-    already kept, are written.
+    Readers settle which delivery is the earliest of all, so a batch costs no
+    look at the table; :func:`compact` keeps the table small.
     """
-    spark = lines.sparkSession
-    candidates = earliest_per_result(typed_deliveries(lines))
-    existing = read_batches(spark, table, before=batch_id)
-    if existing is not None:
-        # Only the batch's own results are looked up: the table's key columns
-        # are scanned, semi-joined to the batch's ids, and just those reduced.
-        touched = existing.select("result_id", *DELIVERY_ORDER).join(
-            candidates.select("result_id"), "result_id", "left_semi"
-        )
-        kept = touched.groupBy("result_id").agg(F.min(F.struct(*DELIVERY_ORDER)).alias("_kept"))
-        candidates = (
-            candidates.join(kept, "result_id", "left")
-            .where(F.col("_kept").isNull() | (F.struct(*DELIVERY_ORDER) < F.col("_kept")))
-            .drop("_kept")
-        )
-    write_batch(candidates, table, batch_id)
+    write_batch(earliest_per_result(typed_deliveries(lines)), table, batch_id)
 
 
 def read_results(spark: SparkSession, table: str, raw: bool = False) -> DataFrame:
     """The current result table: one row per result from its earliest delivery."""
-    rows = read_batches(spark, table).drop("batch")
+    rows = read_batches(spark, table)
+    rows = typed_deliveries(spark.createDataFrame([], RESULT_SCHEMA)) if rows is None else rows.drop("batch")
     best = earliest_per_result(rows)
     return best if raw else best.select(*OUTPUT_COLUMNS)
 
@@ -124,7 +110,7 @@ def refreshed_curation(spark: SparkSession, table: str, sites: DataFrame) -> Dat
 def wqp_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed portal results below ``root`` into a fresh result table."""
     work = fresh_path(spark, "wqp_stream_ingest")
-    return ingest(spark, root, f"{work}/table", f"{work}/checkpoint", file_pattern="wqp_results.parquet")
+    return ingest(spark, table_pattern(root, "wqp_results"), f"{work}/table", f"{work}/checkpoint")
 
 
 def compact(spark: SparkSession, table: str, new_table: str) -> None:
