@@ -29,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
@@ -55,9 +55,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     alive = sizes.where(F.col("n_shingles") * percent <= F.col("shared") * 100).where("n_shingles > 0").select("doc_id", "shared")
     if alive.count() <= BROADCAST_ROWS:
         alive = F.broadcast(alive)
-    sets = written(gram_sets(known.join(alive, "doc_id"), words), "sets")
-    first = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    nodes = written(sets.join(first, ["node", "doc_id"]).dropDuplicates(["node"]), "nodes")
+    sets = written(gram_sets(known.join(alive, "doc_id"), words).withColumn("row", F.monotonically_increasing_id()), "sets")
+    first = sets.groupBy("node").agg(F.min("row").alias("row")).select("row")
+    if sets.count() <= BROADCAST_ROWS:
+        first = F.broadcast(first)
+    nodes = written(sets.join(first, "row"), "nodes")
     links = linked(nodes, percent)
     parts = components(links).withColumnsRenamed({"id": "node", "component_id": "part"})
     members = sets.select("doc_id", "node").join(parts, "node", "left").select("doc_id", F.coalesce("part", "node").alias("part"))
@@ -181,23 +183,23 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted set, of which any similar set has one at least.
 
     In a class, similar sets differ in ``most`` n-grams at most. Of ``most +
-    spare + 1`` fragments, ``spare + 1`` are equal then. Fragments with less
-    than two n-grams say little and are left out, unless a set has more than
-    ``spare`` of them.
+    spare + 1`` fragments, ``spare + 1`` are equal then. Fragments with few
+    n-grams say little, so each set leaves out its ``spare`` smallest, ties by
+    position. Equal fragments have the same order in both sets, so neither set
+    leaves out the last of them.
     """
     starts = size_classes(percent, 1 << max(12, len(grams).bit_length() + 1))
     own = bisect_right(starts, len(grams)) - 1
     out = []
     for k in (own, own + 1):
         most = 2 * (starts[k + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = 1 + most // 9
+        spare = 1 + most // 4
         number = most + spare + 1
         fragment = ((grams >> np.uint64(32)) * np.uint64(number) >> np.uint64(32)).astype(np.int64)
         bounds = np.searchsorted(fragment, np.arange(number + 1))
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
         keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(np.arange(number, dtype=np.uint64) + np.uint64(k << 32)))
-        weak = np.diff(bounds) < 2
-        out.append(keys if weak.sum() > spare else keys[~weak])
+        out.append(keys[np.argsort(np.diff(bounds), kind="stable")[spare:]])
     return np.concatenate(out)
 
 
@@ -221,21 +223,29 @@ def linked(nodes: DataFrame, percent: int) -> DataFrame:
     groups = keys.groupBy("key").agg(centre, F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     groups = groups.select("key", "centre.*").alias("a")
     tested = keys.alias("b").join(groups, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & could("a", "b"))
-    tested = written(tested.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct(), "pairs")
+    tested = tested.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    sketches = lambda name: nodes.select(F.col("node").alias(name), F.struct("size", "sketch").alias(f"{name}_of"))
+    tested = tested.join(sketches("a"), "a").join(sketches("b"), "b").where(_near(F.col("a_of"), F.col("b_of"), percent))
+    tested = written(tested.select("a", "b"), "pairs")
     links = written(similar(tested, nodes, percent), "similar")
 
     parts = components(links).withColumnsRenamed({"id": "node", "component_id": "part"})
     rows = keys.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     open_ = rows.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("key")
     rows = written(rows.join(open_, "key").join(nodes.select("node", "sketch"), "node"), "open")
-    apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    near = (100 + percent) * apart <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
+    near = _near(F.struct("a.size", "a.sketch"), F.struct("b.size", "b.sketch"), percent)
     across = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.node") < F.col("b.node")) & could("a", "b") & near
     pairs = rows.alias("a").join(rows.alias("b"), across).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
     return links.unionByName(similar(pairs, nodes, percent))
 
 
+def _near(a: Column, b: Column, percent: int) -> Column:
+    """Whether the sketches of two sets leave room for their being similar."""
+    apart = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (a["size"] + b["size"])
+
+
 def similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) that are similar, by overlaps counted in each fragment and summed."""
     within = lambda p: F.filter("grams", lambda g: F.shiftrightunsigned(g, 64 - (PARTS - 1).bit_length()) == p)
