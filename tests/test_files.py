@@ -88,12 +88,17 @@ def test_workbook_rows_and_types(spark, scratch):
 
 def test_batch_publish_writes_every_output(spark, scratch):
     from tests.conftest import data_dir
-    from tidewater.plans.publish import publish
+    from tidewater.plans.publish import SOURCES, publish
 
     out = os.path.join(scratch, "out")
     publish(spark, data_dir("sf0.001"), out)
     for part in ("curated/wqp", "curated/chesapeake", "sitemeta", "facilities", "validated/ridoh", "observations", "observations_export"):
         assert os.path.isdir(os.path.join(out, part)), part
+    for name, source in SOURCES.items():
+        job = getattr(source, f"curate_{name}_job")
+        expected = job(spark, data_dir("sf0.001")).selectExpr("coalesce(stn_id, 'NA')", "coalesce(string(date), 'NA')")
+        export = read_delimited(spark, os.path.join(out, "curated", name), sep="\t", na_strings=())
+        assert sorted(map(tuple, export.select("stn_id", "date").collect())) == sorted(map(tuple, expected.collect())), name
     accepted = spark.read.parquet(os.path.join(out, "validated/ridoh")).where("NOT quarantined")
     assert accepted.where(F.col("problem").isNotNull()).count() == 0
     sitemeta = read_delimited(spark, os.path.join(out, "sitemeta"))
