@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,21 +44,27 @@ def features(words: np.ndarray) -> list[np.ndarray]:
     ]
 
 
-def fit(texts: pa.Array, labels: np.ndarray, *, alpha: float = 2.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1, epochs: int = 5, positive: float = 2.0, least: int = 4) -> Model:
-    """Train on texts with labels 0 or 1.
+def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct coordinates of each text, sorted."""
+    for _, words, bounds in word_hashes(texts):
+        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+            yield np.unique(np.concatenate(features(words[start:end])))
+
+
+def fit(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float = 2.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1, epochs: int = 5, positive: float = 2.0, least: int = 4) -> Model:
+    """Train on the coordinates of texts (see :func:`text_features`) with labels 0 or 1.
 
     A feature counts once per text and needs ``least`` texts; ``positive`` weighs
     texts of label 1, which are rare.
     """
-    rows = []
-    for _, words, bounds in word_hashes(texts):
-        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-            rows.append(np.unique(np.concatenate(features(words[start:end]))))
     texts_with = np.zeros(1 << BITS, np.int32)
     for at in rows:
         texts_with[at] += 1
-    rows = [at[texts_with[at] >= least] for at in rows]
-    z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    known = np.flatnonzero(texts_with >= least).astype(np.int32)
+    place = np.full(1 << BITS, -1, np.int32)
+    place[known] = np.arange(len(known))
+    rows = [x[x >= 0] for x in (place[at] for at in rows)]
+    z, n = np.zeros(len(known)), np.zeros(len(known))
     bias, bias_n = 0.0, 0.0
     order = np.random.default_rng(0)
     for _ in range(epochs):
@@ -75,7 +80,7 @@ def fit(texts: pa.Array, labels: np.ndarray, *, alpha: float = 2.0, beta: float
             bias -= alpha * g / (beta + np.sqrt(bias_n))
     w = np.where(np.abs(z) > l1, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2), 0.0)
     kept = np.flatnonzero(w)
-    return Model(kept.astype(np.int32), w[kept].astype(np.float32), float(bias))
+    return Model(known[kept], w[kept].astype(np.float32), float(bias))
 
 
 def scores(texts: pa.Array, table: np.ndarray, intercept: float) -> np.ndarray:
@@ -96,7 +101,7 @@ def scores(texts: pa.Array, table: np.ndarray, intercept: float) -> np.ndarray:
 def train(labelled: DataFrame, text: str = "text", label: str = "label", sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit a model to rows with a text and a label of 0 or 1; rows without a label are left out.
 
-    The fit runs in one task. Of more than ``sample_rows`` labelled rows it
+    Spark turns texts into features; the fit runs in one task. Of more than ``sample_rows`` labelled rows it
     takes about that many, drawn by a hash of the text. Without any row the
     model scores every text 0.5.
     """
@@ -109,26 +114,31 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", sample_
     if share < 1:
         rows = rows.where(F.pmod("place", F.lit(1_000_000)) < int(share * 1_000_000))
 
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [at.tobytes() for at in text_features(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1), batch.column(2)], ["features", "label", "place"])
+
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by("place")
-        texts = pa.concat_arrays([c.cast(pa.large_string()) for c in table["text"].chunks])
-        model = fit(texts, table["label"].to_numpy())
+        table = pa.Table.from_batches(batches).sort_by([("place", "ascending"), ("label", "ascending")])
+        model = fit([np.frombuffer(x.as_buffer(), np.int32) for x in table["features"]], table["label"].to_numpy())
         yield pa.RecordBatch.from_pydict(
             {"coordinates": [model.coordinates.tobytes()], "weights": [model.weights.tobytes()], "intercept": [model.intercept]}
         )
 
-    found = rows.coalesce(1).mapInArrow(fit_all, "coordinates binary, weights binary, intercept double").first()
+    sample = rows.select("text", "label", "place").mapInArrow(extract, "features binary, label double, place long")
+    found = sample.repartition(1).mapInArrow(fit_all, "coordinates binary, weights binary, intercept double").first()
     return Model(np.frombuffer(found.coordinates, np.int32), np.frombuffer(found.weights, np.float32), found.intercept)
 
 
 def toxicity(model: Model, text: str | Column = "text") -> Column:
     """The model's score of a text column, from 0 to 1."""
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(1 << BITS, np.float32)
         table[model.coordinates] = model.weights
         for texts in batches:
-            yield pd.Series(scores(pa.array(texts, pa.large_string(), from_pandas=True), table, model.intercept))
+            yield pa.array(scores(texts, table, model.intercept))
 
     return score(F.col(text) if isinstance(text, str) else text)
