@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.codes import (
     BUZZARDS_ACCEPT_QC,
@@ -23,10 +24,19 @@ from tidewater.operators.quality import first_problem, has_text, none_flagged
 from tidewater.plans.observations import drop_order, order_key, project_observations
 from tidewater.plans.sqltext import clock, mdy, obs_select, stamp
 from tidewater.sources.tables import FILE_COLUMN, LINE_COLUMN, landed
+from tidewater.sources.workbooks import workbook_rows
 
 COALITION = "buzzards"
 STATION_COLUMNS = {"location": "wqi_area", "town": "town", "lat": "latitude", "long": "longitude"}
 
+#: columns of the sample sheet in delivered workbooks
+WORKBOOK_SAMPLES = T.StructType(
+    [T.StructField("stn_id", T.StringType()), T.StructField("samp_date", T.DateType()), T.StructField("time", T.TimestampNTZType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("temp_c", "do_mgl", "ph", "sal_field", "totdep_m")]
+    + [T.StructField(c, T.IntegerType()) for c in (*BUZZARDS_QC_COLUMNS, BUZZARDS_TIME_QC)]
+)
+WORKBOOK_SAMPLE_SHEET = 2
+
 
 def typed(samples: DataFrame) -> DataFrame:
     """Add the parsed ``date`` and ``timestamp`` (hours:minutes, seconds 0)."""
@@ -104,6 +114,18 @@ def curate_buzzards_job(spark: SparkSession, root: str) -> DataFrame:
     return drop_order(curated_buzzards(spark, root))
 
 
+def workbook_samples(files: DataFrame) -> DataFrame:
+    """Typed sample rows of delivered workbooks (path, content): ids trimmed, ``time`` as HH:mm."""
+    rows = workbook_rows(files, WORKBOOK_SAMPLES, sheet=WORKBOOK_SAMPLE_SHEET, by_name=True)
+    rows = rows.withColumns({"stn_id": F.trim("stn_id"), "time": F.date_format("time", "HH:mm")})
+    return rows.withColumnsRenamed({"_file": "file_name", "_row": "row"})
+
+
+def workbook_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Samples of every landed workbook."""
+    return workbook_samples(landed(spark, root, "workbooks").select(F.col("file_name").alias("path"), "content"))
+
+
 def curate_buzzards_workbook_job(spark: SparkSession, root: str) -> DataFrame:
     """Report variant that also screens the sampling-time QC code."""
     return drop_order(curate_buzzards(*_inputs(spark, root), screen_time_qc=True))

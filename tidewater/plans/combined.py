@@ -18,7 +18,7 @@ from tidewater.operators.order import top_k
 from tidewater.operators.quality import accepted_unit, has_text, is_one_of, none_flagged
 from tidewater.plans import buzzards, chesapeake, ridoh, wqp
 from tidewater.plans.observations import drop_order
-from tidewater.plans.summary import station_summary
+from tidewater.plans.summary import landed_extra_sites, station_catalog, station_summary
 from tidewater.schemas import OBSERVATION_COLUMNS, ORDER_COLUMN, READING_COLUMNS
 from tidewater.session import fresh_path
 from tidewater.streaming.merge import read_batches
@@ -94,6 +94,11 @@ def station_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return station_summary(combined(spark, root))
 
 
+def station_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Station summaries with the hand-listed sites appended."""
+    return station_catalog(station_summary_job(spark, root), landed_extra_sites(spark, root))
+
+
 def top_stations(observations: DataFrame, k: int = 4) -> DataFrame:
     """The ``k`` stations with most rows; ties to the smaller id, a null id ranking last among equals."""
     counts = observations.groupBy("stn_id").agg(F.count(F.lit(1)).alias("n"))
