@@ -88,7 +88,8 @@ def test_workbook_rows_and_types(spark, scratch):
 
 def test_batch_publish_writes_every_output(spark, scratch):
     from tests.conftest import data_dir
-    from tidewater.plans.publish import SOURCES, publish
+    from tidewater.plans import report
+    from tidewater.plans.publish import SOURCES, publish, published_sizes
 
     out = os.path.join(scratch, "out")
     publish(spark, data_dir("sf0.001"), out)
@@ -103,6 +104,11 @@ def test_batch_publish_writes_every_output(spark, scratch):
     assert accepted.where(F.col("problem").isNotNull()).count() == 0
     sitemeta = read_delimited(spark, os.path.join(out, "sitemeta"))
     assert "monitoring_location_identifier" in sitemeta.columns and sitemeta.count() > 0
+    sizes = {r.output: r for r in published_sizes(spark, out).collect()}
+    assert len(sizes) == 9
+    assert sum(sizes[f"curate_{name}"].rows for name in SOURCES) == sizes["combined_observations"].rows
+    markers = report.map_markers_job(spark, data_dir("sf0.001")).collect()
+    assert (sizes["map_markers"].rows, sizes["map_markers"].cells) == (len(markers), sum(v is not None for r in markers for v in r))
     # A refresh of one coalition replaces only its partitions.
     from tidewater.plans.combined import publish_observations, read_observations
 
