@@ -105,6 +105,15 @@ def test_groups_of_odd_tables(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_documents_with_several_texts_tie_groups(spark):
+    one, two, three = "a b c d e f", "k l m n o p", "q r s t u v"
+    alone = " ".join(f"w{i}" for i in range(90))
+    rows = [(7, one), (7, two), (1, one), (8, two), (7, None), (9, ""), (9, three), (10, three), (20, alone), (20, "x y z x y"), (21, "x y z x y"), (22, None)]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 7: 1, 8: 1, 9: 9, 10: 9, 20: 20, 21: 20, 22: 22}
+    assert len(found) == 8
+
+
 def test_components_of_chains_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (300, 299)]
     found = {r.id: r.component_id for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -52,18 +52,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = texts.where("doc_id is not null")
     sizes = written(shared_counts(known, words), "sizes")
-    alive = sizes.where(F.col("n_shingles") * percent <= F.col("shared") * 100).where("n_shingles > 0").select("doc_id", "shared")
+    alive = sizes.where(F.col("least") * percent <= F.col("shared") * 100).select("doc_id", "shared")
     if alive.count() <= BROADCAST_ROWS:
         alive = F.broadcast(alive)
-    sets = written(gram_sets(known.join(alive, "doc_id"), words).withColumn("row", F.monotonically_increasing_id()), "sets")
+    sets = written(gram_sets(known.join(alive, "doc_id"), words).where("size > 0").withColumn("row", F.monotonically_increasing_id()), "sets")
     first = sets.groupBy("node").agg(F.min("row").alias("row")).select("row")
     if sets.count() <= BROADCAST_ROWS:
         first = F.broadcast(first)
     nodes = written(sets.join(first, "row"), "nodes")
-    links = linked(nodes, percent)
-    parts = components(links).withColumnsRenamed({"id": "node", "component_id": "part"})
+    # a document with several texts ties their groups together
+    several = sets.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a < most").select("doc_id", "a")
+    own = sets.select("doc_id", F.col("node").alias("b")).join(several, "doc_id").select("a", "b")
+    parts = components(linked(nodes, percent).unionByName(own)).withColumnsRenamed({"id": "node", "component_id": "part"})
     members = sets.select("doc_id", "node").join(parts, "node", "left").select("doc_id", F.coalesce("part", "node").alias("part"))
-    # a document with several texts ties their components together
     smallest = members.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     found = members.join(smallest, "part").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     result = sizes.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -87,9 +88,10 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def shared_counts(texts: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, shared): the size of each document's set, and how much of it other rows have too.
+    """(doc_id, n_shingles, least, shared): the size of each document's set, and how much of it other rows have too.
 
-    ``shared`` may be too large by hash collisions, but never too small.
+    Of a document with several texts, ``n_shingles`` is the largest size and ``least`` the smallest above 0;
+    ``shared`` is their sum. It may be too large by hash collisions, but never too small.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = max(1, -(-size // FRAGMENT_BYTES))
@@ -116,7 +118,8 @@ def shared_counts(texts: DataFrame, words: int) -> DataFrame:
 
     rows = texts.mapInArrow(cut, "fragment int, docs binary, own binary, known binary, grams binary, witnesses binary, all_docs binary, sizes binary")
     counts = rows.groupBy("fragment").applyInArrow(count, "doc_id long, n_shingles long, shared long")
-    return counts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
+    least = F.min(F.when(F.col("n_shingles") > 0, F.col("n_shingles"))).alias("least")
+    return counts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), least, F.sum("shared").alias("shared"))
 
 
 def _cut_slice(ids: np.ndarray, sets: list[np.ndarray], fragments: int) -> pa.RecordBatch:
