@@ -151,6 +151,29 @@ def test_page_text_without_an_article(spark):
     assert found[8].startswith("plain <text>")
 
 
+@pytest.mark.parametrize(
+    ("page", "wanted"),
+    [
+        ('<div class="has-sidebar"><article><p>In</p></article></div>', "In"),
+        ('<div class="sidebar"><main><p>In</p></main></div><p>Out</p>', "In"),
+        ('<div class="has-sidebar"><p>In</p></div>', "In"),
+        ('<article><h2 id="search-results">Head</h2><section id="related-work"><p>In</p></section><h2 id="search">Last</h2></article>', "Head\nIn\nLast"),
+        ('<article><p>In</p><div class="ad">Out</div><ul class="x comment-list"><li>Out</ul></article>', "In"),
+        ('<article><p>In</p></article><div id="comments"><article>Out</article></div><div class="sidebar"><article>Out</article></div>', "In"),
+        ('<nav><article>Out</article></nav><p>In</p>', "In"),
+    ],
+)
+def test_page_text_below_telling_names(page, wanted):
+    assert html_text._main(page, set()) == wanted
+
+
+def test_template_confirms_doubtful_names_in_articles(spark):
+    page = '<article><p>{n}</p><div class="share-this">Tell others</div><div class="search-results">{n} found</div><p>Same</p></article>'
+    rows = [(i, f"http://a.b/{i}", page.replace("{n}", str(i))) for i in range(6)]
+    found = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "3\n3 found\nSame"
+
+
 def test_chat_events_fold_into_messages(spark):
     rows = [  # made-up conversations; the second one tries to forge marks
         (1, 0, "message", "user", "Hi"), (1, 1, "message", "assistant", ""), (1, 2, "delta", "assistant", "He"), (1, 3, "regenerate", "assistant", None),
