@@ -138,6 +138,26 @@ def test_toxicity_of_odd_rows(spark):
     assert {r[0] for r in docs.select(toxicity.toxicity(model)).collect()} == {0.5}
 
 
+def test_toxicity_sample_takes_copies_by_their_share(spark):
+    text = F.when(F.col("id") % 4 == 0, None).when(F.col("id") % 4 == 1, "same").otherwise(F.concat(F.lit("text "), "id"))
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit(1).alias("label"))
+    found = toxicity.sampled(rows, "doc_id", "text", "label", 3000).collect()
+    assert abs(len(found) - 3000) < 250 and abs(sum(r.text == "same" for r in found) - 1000) < 150
+    assert all(r.text is not None for r in found)
+
+
+def test_toxicity_ignores_null_texts_and_counts_copies(spark):
+    rows = [(i, f"good words here {i % 3}" if i % 2 else "bad words there", 1 - i % 2) for i in range(60)]
+    nulls = [(100 + i, None, 1) for i in range(200)]
+    schema = "doc_id long, text string, label int"
+    one, other = (toxicity.train(spark.createDataFrame(x, schema)) for x in (rows, rows + nulls))
+    assert one.intercept == other.intercept and one.weights.tolist() == other.weights.tolist()
+    texts = [np.array([1, 2]), np.array([2, 3])]
+    plain = toxicity.fit([texts[0]] * 9 + [texts[1]] * 5, np.array([1.0] * 9 + [0.0] * 5))
+    merged = toxicity.fit(texts, np.array([1.0, 0.0]), np.array([9, 5]))
+    assert plain.intercept == merged.intercept and plain.weights.tolist() == merged.weights.tolist()
+
+
 PAGE = """<html><head><title>T</title></head><body><header>Site</header><nav><a>Menu</a></nav><div class='cookie-notice'>We use cookies</div>
 <div id=content><h1>A &amp; B{n}</h1><p>One <b>bold</b>&nbsp;word<br>and {n}<p>Two</div><div>Same slogan</div><script>var x = '<p>no</p>';</script>
 <!-- <p>no</p> --><div class="comments"><p>Nice</p></div><form><p>Mail</p></form><footer>End</footer></body>"""

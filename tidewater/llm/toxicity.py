@@ -51,15 +51,16 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(np.concatenate(features(words[start:end])))
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float = 2.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1, epochs: int = 5, positive: float = 2.0, least: int = 4) -> Model:
+def fit(rows: list[np.ndarray], labels: np.ndarray, copies: np.ndarray | None = None, *, alpha: float = 2.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1, epochs: int = 5, positive: float = 2.0, least: int = 4) -> Model:
     """Train on the coordinates of texts (see :func:`text_features`) with labels 0 or 1.
 
     A feature counts once per text and needs ``least`` texts; ``positive`` weighs
-    texts of label 1, which are rare.
+    texts of label 1, which are rare. A text with ``copies`` counts as that many.
     """
+    copies = np.ones(len(rows), np.int64) if copies is None else copies
     texts_with = np.zeros(1 << BITS, np.int32)
-    for at in rows:
-        texts_with[at] += 1
+    for at, count in zip(rows, copies, strict=True):
+        texts_with[at] += count
     known = np.flatnonzero(texts_with >= least).astype(np.int32)
     place = np.full(1 << BITS, -1, np.int32)
     place[known] = np.arange(len(known))
@@ -67,8 +68,9 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float = 2.0, beta:
     z, n = np.zeros(len(known)), np.zeros(len(known))
     bias, bias_n = 0.0, 0.0
     order = np.random.default_rng(0)
+    turns = np.repeat(np.arange(len(rows)), copies)
     for _ in range(epochs):
-        for i in order.permutation(len(rows)):
+        for i in order.permutation(turns):
             at = rows[i]
             zi, root = z[at], np.sqrt(n[at])
             w = np.where(np.abs(zi) > l1, (np.sign(zi) * l1 - zi) / ((beta + root) / alpha + l2), 0.0)
@@ -98,21 +100,26 @@ def scores(texts: pa.Array, table: np.ndarray, intercept: float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(out, -35, 35)))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit a model to rows with a text and a label of 0 or 1; rows without a label are left out.
+def sampled(labelled: DataFrame, key: str, text: str, label: str, sample_rows: int) -> DataFrame:
+    """(text, label) of about ``sample_rows`` rows that have both, or of all if there are fewer.
 
-    Spark turns texts into features; the fit runs in one task. Of more than ``sample_rows`` labelled rows it
-    takes about that many, drawn by a hash of the text. Without any row the
-    model scores every text 0.5.
+    Rows are drawn by a hash of key and text, so of a text with many copies only its share is taken.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("label is not null")
-    rows = rows.withColumn("place", F.xxhash64("text"))
+    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("text is not null and label is not null")
     known = rows.count()
-    if not known:
-        return Model(np.zeros(0, np.int32), np.zeros(0, np.float32), 0.0)
-    share = sample_rows / known
-    if share < 1:
-        rows = rows.where(F.pmod("place", F.lit(1_000_000)) < int(share * 1_000_000))
+    if known > sample_rows:
+        rows = rows.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 40)) < (sample_rows << 40) // known)
+    return rows.select("text", "label")
+
+
+def train(labelled: DataFrame, text: str = "text", label: str = "label", sample_rows: int = SAMPLE_ROWS, key: str = "doc_id") -> Model:
+    """Fit a model to rows with a text and a label of 0 or 1; rows without a text or a label are left out.
+
+    Spark turns texts into features; the fit runs in one task, which gets equal texts as one row with their number.
+    Of more than ``sample_rows`` labelled rows it takes about that many, see :func:`sampled`. Without any row the
+    model scores every text 0.5.
+    """
+    rows = sampled(labelled, key, text, label, sample_rows).withColumn("place", F.xxhash64("text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,14 +127,20 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", sample_
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1), batch.column(2)], ["features", "label", "place"])
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by([("place", "ascending"), ("label", "ascending")])
-        model = fit([np.frombuffer(x.as_buffer(), np.int32) for x in table["features"]], table["label"].to_numpy())
+        found = list(batches)
+        if not found:
+            return
+        table = pa.Table.from_batches(found).sort_by([("place", "ascending"), ("label", "ascending")])
+        model = fit([np.frombuffer(x.as_buffer(), np.int32) for x in table["features"]], table["label"].to_numpy(), table["copies"].to_numpy())
         yield pa.RecordBatch.from_pydict(
             {"coordinates": [model.coordinates.tobytes()], "weights": [model.weights.tobytes()], "intercept": [model.intercept]}
         )
 
     sample = rows.select("text", "label", "place").mapInArrow(extract, "features binary, label double, place long")
-    found = sample.repartition(1).mapInArrow(fit_all, "coordinates binary, weights binary, intercept double").first()
+    texts = sample.groupBy("place", "label").agg(F.first("features").alias("features"), F.count("*").alias("copies"))
+    found = texts.repartition(1).mapInArrow(fit_all, "coordinates binary, weights binary, intercept double").first()
+    if found is None:
+        return Model(np.zeros(0, np.int32), np.zeros(0, np.float32), 0.0)
     return Model(np.frombuffer(found.coordinates, np.int32), np.frombuffer(found.weights, np.float32), found.intercept)
 
 
