@@ -239,3 +239,12 @@ def test_words_are_split():
     words = {"cheap": math.log(0.1), "pills": math.log(0.1), "he": math.log(0.2)}
     assert url_filter.split_words("cheappills", words, -8.0) == ["cheap", "pills"]
     assert url_filter.split_words("", words, -8.0) == []
+
+
+def test_rare_words_count_in_large_tables(spark):
+    word = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(4))
+    frequent = [(i, f"https://site.org/q{word(i // 2)}") for i in range(110_000)]  # made-up URLs
+    unwanted = [(-1, "https://casino-one.org/zzjackpotzz/zzbonuszz")]
+    model = url_filter.train(spark.createDataFrame(frequent + unwanted, "page_id long, url string"))
+    other = spark.createDataFrame([(1, "https://plain.net/zzjackpotzz/zzbonuszz/zzjackpotzz/zzbonuszz")], "page_id long, url string")
+    assert url_filter.judged(other, [], model).first().verdict == "block"

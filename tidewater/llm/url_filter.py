@@ -4,10 +4,10 @@ Host names run words together (``cheappills``). They are split into the most
 probable words of a unigram model, by dynamic programming, and multinomial
 naive Bayes weighs these words and those of the path.
 
-The models learn from the URLs themselves: words are what hyphens, dots and
-digits separate in host names, and a URL counts as unwanted in training if its
-host holds one of ``UNWANTED``. Counts are made by Spark over all URLs; the
-most frequent words go into the model.
+The models learn from the URLs themselves. Words are what stands apart in paths
+and host names, counted once per host. A URL counts as
+unwanted in training if its host, once split, holds one of ``UNWANTED``. All
+words count; they stay in tables that Spark joins with the names in URLs.
 
 Null URLs and URLs without ``://`` have an empty host and path, fit no rule
 and are allowed. Repeated rows are judged alike.
@@ -16,18 +16,17 @@ and are allowed. Repeated rows are judged alike.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import written
+
 #: words of host names that mark training examples as unwanted
 UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "cheap", "gambling", "loans", "pills", "poker", "porn", "sex", "slots", "spam", "track", "tracker", "viagra", "xxx")
-MODEL_WORDS = 50_000
+BROADCAST_ROWS = 500_000
 LONGEST_WORD = 24
 
 
@@ -35,9 +34,9 @@ LONGEST_WORD = 24
 class Model:
     """Log probabilities of words, and how much each word speaks for an unwanted URL."""
 
-    words: dict[str, float]
+    words: DataFrame  # word, chance
     unknown: float
-    unwanted: dict[str, float]
+    unwanted: DataFrame  # word, weight
     prior: float
 
 
@@ -82,42 +81,73 @@ def split_words(name: str, words: dict[str, float], unknown: float) -> list[str]
     return out[::-1]
 
 
-def train(urls: DataFrame, url: str = "url", most_words: int = MODEL_WORDS) -> Model:
-    """Learn words and their weights from all URLs."""
-    parts = urls.select(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")).where("host != ''")
-    names = F.split("host", "[^a-z]+")
-    unwanted = F.arrays_overlap(names, F.array(*map(F.lit, UNWANTED)))
-    tokens = F.concat(names, F.split(F.lower("path"), "[^a-z]+"))
-    rows = parts.select(unwanted.alias("unwanted"), F.explode(tokens).alias("word")).where("word != ''")
-    counts = rows.groupBy("word").agg(F.count_if(F.col("unwanted")).alias("bad"), F.count_if(~F.col("unwanted")).alias("good"))
-    found = counts.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(most_words).collect()
-    bad, good = sum(r.bad for r in found) + 1, sum(r.good for r in found) + 1
-    total = bad + good
-    words = {w: math.log(1 / total) for w in UNWANTED} | {r.word: math.log((r.bad + r.good) / total) for r in found}
-    weight = lambda b, g: math.log((b + 0.5) / (bad + 0.5 * len(words))) - math.log((g + 0.5) / (good + 0.5 * len(words)))
-    weights = {w: weight(1, 0) for w in UNWANTED} | {r.word: weight(r.bad, r.good) for r in found}
-    return Model(words, math.log(1 / total), weights, math.log(bad / good))
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written and read again, and sent to every task in joins if it is small."""
+    rows = written(df, name)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
+def _runs(text: Column) -> Column:
+    """The runs of letters in a lower-case text."""
+    return F.filter(F.split(text, "[^a-z]+"), lambda x: x != "")
 
-def unwanted(model: Model, host: Column, path: Column) -> Column:
-    """Log odds that a URL is unwanted, by the words of its host and path."""
 
-    @F.pandas_udf("double")
-    def odds(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        @lru_cache(maxsize=100_000)
-        def of_name(name: str) -> float:
-            return sum(model.unwanted.get(w, 0.0) for w in split_words(name, model.words, model.unknown))
+def split_names(names: DataFrame, words: DataFrame, unknown: float) -> DataFrame:
+    """(name, parts) for every distinct name, see :func:`split_words`."""
+    starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
+    lengths = F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1))
+    within = starts.select("name", "start", F.explode(lengths).alias("length")).select("name", F.substring("name", F.col("start"), F.col("length")).alias("word"))
+    known = within.join(words, "word").groupBy("name").agg(F.collect_set(F.struct("word", "chance")).alias("known"))
 
-        weigh = lambda text: sum(of_name(x) for x in re.findall("[a-z]+", text.lower()))
-        for hosts, paths in batches:
-            yield pd.Series([model.prior + weigh(h) + weigh(p) for h, p in zip(hosts, paths, strict=True)], dtype="float64")
+    @F.pandas_udf("array<string>")
+    def parts(names: pd.Series, found: pd.Series, chances: pd.Series) -> pd.Series:
+        tables = ({} if w is None else dict(zip(w, c, strict=True)) for w, c in zip(found, chances, strict=True))
+        return pd.Series([split_words(n, t, unknown) for n, t in zip(names, tables, strict=True)], dtype=object)
 
-    return odds(host, path)
+    return names.join(known, "name", "left").select("name", parts("name", "known.word", "known.chance").alias("parts"))
+
+
+def train(urls: DataFrame, url: str = "url") -> Model:
+    """Learn words and their weights from all URLs."""
+    urls = urls.select(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")).where("host != ''")
+    name = lambda place: lambda x: F.struct(x.alias("name"), F.lit(place).alias("place"))
+    labels = F.transform(F.split("host", "[.]"), _runs)
+    whole = F.flatten(F.filter(labels, lambda x: F.size(x) == 1))
+    apart = F.flatten(F.filter(labels, lambda x: F.size(x) > 1))
+    found = F.concat(F.transform(whole, name("label")), F.transform(apart, name("apart")), F.transform(_runs(F.lower("path")), name("path")))
+    is_in = lambda place: F.max(F.col("place") == place).alias(place)
+    uses = urls.select("host", F.explode(found).alias("x")).select("host", "x.*")
+    uses = written(uses.groupBy("host", "name").agg(F.count("*").alias("uses"), is_in("label"), is_in("apart"), is_in("path")), "names")
+
+    marks = urls.sparkSession.createDataFrame([(w, 1) for w in UNWANTED], "word string, n long")
+    separate = uses
+    counts = written(separate.select(F.col("name").alias("word"), F.lit(1).cast("long").alias("n")).unionByName(marks).groupBy("word").agg(F.sum("n").alias("n")), "counts")
+    total = counts.agg(F.sum("n")).first()[0]
+    words = _stored(counts.select("word", F.log(F.col("n") / total).alias("chance")), "words")
+    unknown = math.log(1 / total)
+
+    split = _stored(split_names(uses.select("name").distinct(), words, unknown), "split")
+    uses = uses.join(split, "name")
+    marked = F.arrays_overlap("parts", F.array(*map(F.lit, UNWANTED)))
+    hosts = _stored(uses.where(F.col("label") | F.col("apart")).where(marked).select("host", F.lit(1).alias("bad")).distinct(), "unwanted_hosts")
+    rows = uses.join(hosts, "host", "left").select(F.explode("parts").alias("word"), F.coalesce("bad", F.lit(0)).alias("bad"), "uses")
+    rows = rows.unionByName(marks.select("word", F.lit(1).alias("bad"), F.col("n").alias("uses")))
+    sums = written(rows.groupBy("word").agg(F.sum(F.col("bad") * F.col("uses")).alias("bad"), F.sum((1 - F.col("bad")) * F.col("uses")).alias("good")), "sums")
+    bad, good, size = sums.agg(F.sum("bad") + 1, F.sum("good") + 1, F.count("*")).first()
+    weight = F.log((F.col("bad") + 0.5) / (bad + 0.5 * size)) - F.log((F.col("good") + 0.5) / (good + 0.5 * size))
+    return Model(words, unknown, _stored(sums.select("word", weight.alias("weight")), "weights"), math.log(bad / good))
 
 
 def judged(pages: DataFrame, rules: list[tuple[str, str]], model: Model) -> DataFrame:
     """(page_id, host, path, rule, verdict): ``allow`` or ``block`` for every row."""
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    rows = rows.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("odds", unwanted(model, F.col("host"), F.col("path")))
+    rows = rows.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("row", F.monotonically_increasing_id())
+    open_ = F.col("found").isNull() & (F.col("host") != "")
+    names = F.when(open_, _runs(F.lower(F.concat_ws(" ", "host", "path"))))
+    rows = rows.select("*", F.explode_outer(names).alias("name"))
+    parts = split_names(rows.where("name is not null").select("name").distinct(), model.words, model.unknown)
+    weights = parts.select("name", F.explode("parts").alias("word")).join(model.unwanted, "word").groupBy("name").agg(F.sum("weight").alias("weight"))
+    odds = F.coalesce(F.sum("weight"), F.lit(0.0)) + model.prior
+    rows = rows.join(_stored(weights, "names"), "name", "left").groupBy("row", "page_id", "host", "path", "found").agg(odds.alias("odds"))
     by_words = F.when((F.col("host") != "") & (F.col("odds") > 0), "block").otherwise("allow")
     return rows.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", by_words).alias("verdict"))
