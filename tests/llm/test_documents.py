@@ -241,6 +241,14 @@ def test_words_are_split():
     assert url_filter.split_words("", words, -8.0) == []
 
 
+def test_joined_host_names_are_split_however_many_pages_they_have(spark):
+    joined = [f"https://www.cheappills.org/en/cheappills/{i}" for i in range(300)]  # made-up URLs
+    pages = spark.read.parquet(os.path.join(data_dir("sf0.01"), "pages.parquet")).select("page_id", "url")
+    pages = pages.unionByName(spark.createDataFrame(list(enumerate(joined)), "page_id long, url string"))
+    found = url_filter.judged(pages, [], url_filter.train(pages)).where("host = 'www.cheappills.org'").groupBy("verdict").count().collect()
+    assert [tuple(r) for r in found] == [("block", 300)]
+
+
 def test_rare_words_count_in_large_tables(spark):
     word = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(4))
     frequent = [(i, f"https://site.org/q{word(i // 2)}") for i in range(110_000)]  # made-up URLs

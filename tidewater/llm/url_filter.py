@@ -5,7 +5,9 @@ probable words of a unigram model, by dynamic programming, and multinomial
 naive Bayes weighs these words and those of the path.
 
 The models learn from the URLs themselves. Words are what stands apart in paths
-and host names, counted once per host. A URL counts as
+and in host names with hyphens, counted once per host. A whole label of a host
+name is no evidence of a word, nor is its repetition in the host's own paths,
+so run-together names are split however many pages they have. A URL counts as
 unwanted in training if its host, once split, holds one of ``UNWANTED``. All
 words count; they stay in tables that Spark joins with the names in URLs.
 
@@ -120,7 +122,7 @@ def train(urls: DataFrame, url: str = "url") -> Model:
     uses = written(uses.groupBy("host", "name").agg(F.count("*").alias("uses"), is_in("label"), is_in("apart"), is_in("path")), "names")
 
     marks = urls.sparkSession.createDataFrame([(w, 1) for w in UNWANTED], "word string, n long")
-    separate = uses
+    separate = uses.where("apart or path and not label")
     counts = written(separate.select(F.col("name").alias("word"), F.lit(1).cast("long").alias("n")).unionByName(marks).groupBy("word").agg(F.sum("n").alias("n")), "counts")
     total = counts.agg(F.sum("n")).first()[0]
     words = _stored(counts.select("word", F.log(F.col("n") / total).alias("chance")), "words")
