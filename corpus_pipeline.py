@@ -33,12 +33,14 @@ def of_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its 5-word shingles."""
-    groups = written(jaccard_join.near_duplicates(docs), "groups")
-    gone = groups.where("doc_id <> component_id").select("doc_id")
+    """Keep one row of each group that shares 80 % of its 5-word shingles, also among rows with one id or none."""
+    key = free_name(docs, "_row")
+    rows = written(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = written(jaccard_join.near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")), "groups")
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key))
     if gone.count() <= jaccard_join.BROADCAST_ROWS:
         gone = F.broadcast(gone)
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(gone, key, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import os
 import re
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from tests.conftest import data_dir
@@ -114,6 +115,13 @@ def test_documents_with_several_texts_tie_groups(spark):
     assert len(found) == 8
 
 
+def test_near_duplicates_with_one_id_or_none_are_removed(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "k l m n o p"), (None, "k l m n o p"), (2, "q r s t u v"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text or "" for r in found) == ["", "", "a b c d e f", "k l m n o p", "q r s t u v"]
+
+
 def test_components_of_chains_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (300, 299)]
     found = {r.id: r.component_id for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
