@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import html_text, jaccard_join, mixing, packing, quality_rules, shards, toxicity, url_filter, vector_search
+from tidewater.llm import (
+    fill_in_middle,
+    hard_negatives,
+    html_text,
+    jaccard_join,
+    mixing,
+    packing,
+    quality_rules,
+    shards,
+    substring_dedup,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from tidewater.llm.tables import written
 from tidewater.sources.tables import landed
 
@@ -87,3 +100,21 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     pages = landed(spark, root, "pages").select("page_id", "url")
     return url_filter.judged(pages, URL_RULES, url_filter.train(pages))
+
+
+def gapped_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, by digests of the new text and of the one restored from it."""
+    frames = fill_in_middle.framed(landed(spark, root, "documents"))
+    return fill_in_middle.with_digests(fill_in_middle.rearranged(frames)).drop("output")
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five nearest rows of one label, for every hundredth vector."""
+    vectors = written(vector_search.quantised(embeddings, scale=256, keep=["label"]), "vectors")
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a digest of the rest."""
+    rows = substring_dedup.without_repeats(landed(spark, root, "documents"))
+    return rows.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

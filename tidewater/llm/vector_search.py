@@ -19,7 +19,7 @@ each. Scores must fit in 64 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +31,13 @@ SLICE_ROWS = 16_384
 BLOCK_QUERIES = 256
 
 
-def quantised(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", scale: int = 1024) -> DataFrame:
-    """(vec_id, vector): each component x as floor(scale * x), without vectors that can't be searched."""
+def quantised(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", scale: int = 1024, keep: Sequence[str] = ()) -> DataFrame:
+    """(vec_id, vector, kept columns): each component x as floor(scale * x), without vectors that can't be searched."""
     values = F.col(embedding).cast("array<double>")
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     return (
         vectors.where(F.col(vec_id).isNotNull() & F.col(embedding).isNotNull() & sound)
-        .select(F.col(vec_id).cast("long").alias("vec_id"), F.transform(values, lambda x: F.floor(x * scale).cast("long")).alias("vector"))
+        .select(F.col(vec_id).cast("long").alias("vec_id"), F.transform(values, lambda x: F.floor(x * scale).cast("long")).alias("vector"), *keep)
     )
 
 
