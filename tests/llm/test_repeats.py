@@ -57,7 +57,7 @@ def test_removed_bytes_match_plain_version(spark):
     ids = rng.permutation(len(texts)).tolist()
     rows = [(None if i == 3 else i // 2 * 2 if i < 20 else i, t, 1, "k") for i, t in zip(ids, texts, strict=True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_bytes int, block string").repartition(5)
-    small = substring_dedup.Sizes(block_bytes=3000, slice_bytes=700, run_windows=5, part_keys=40, index_bytes=5000, common_blocks=3)
+    small = substring_dedup.Sizes(block_bytes=3000, slice_bytes=700, run_windows=5, part_keys=40, index_bytes=1000, shelves=3, common_blocks=3)
     for least, sizes in ((50, None), (50, small), (7, small)):
         found = substring_dedup.without_repeats(docs, least, sizes=sizes).collect()
         assert sorted((substring_dedup.NO_ID if r.doc_id is None else r.doc_id, *r[1:4], bytes(r.kept)) for r in found) == plain([r[:2] for r in rows], least)

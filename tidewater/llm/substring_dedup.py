@@ -25,6 +25,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,11 @@ class Sizes:
     """How the work is cut up; results don't depend on it."""
 
     block_bytes: int = 8 << 20
-    slice_bytes: int = 1 << 18  # windows are keyed in slices of this size, to stay in the CPU cache
+    slice_bytes: int = 1 << 16  # windows are keyed in slices of this size, to stay in the CPU cache
     run_windows: int = 256  # a longer run of windows with one key becomes several segments
     part_keys: int = 1 << 21
-    index_bytes: int = 4 << 20
+    index_bytes: int = 1 << 19  # segments are indexed in shelves of about this size, to stay in the CPU cache
+    shelves: int = 16  # of a part
     common_blocks: int = 256  # a key that more blocks hold is common
 
 
@@ -68,7 +70,7 @@ def without_repeats(docs: DataFrame, least: int = 50, doc_id: str = "doc_id", te
 
     known = blocks.mapInArrow(keys, "block long, part int, keys binary, several binary")
     known = written(known.groupBy("part").applyInArrow(shared, "block long, part int, answer binary, n_shared long"), "keys")
-    indexes = 1 + (known.agg(F.sum("n_shared")).first()[0] or 0) * 2 * least // sizes.index_bytes
+    indexes = 1 + (known.agg(F.sum("n_shared")).first()[0] or 0) * 2 * least // (sizes.index_bytes * sizes.shelves)
     blocks = blocks.join(_by_block(known, "shared"), "block", "left")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +80,7 @@ def without_repeats(docs: DataFrame, least: int = 50, doc_id: str = "doc_id", te
     def repeated(part: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_batch(_repeated_windows(part, least), _ANSWER)])
 
-    found = blocks.mapInArrow(segments, "block long, part int, docs binary, sizes binary, data binary")
+    found = blocks.mapInArrow(segments, "block long, part int, shelves binary, docs binary, sizes binary, data binary")
     found = written(found.groupBy("part").applyInArrow(repeated, "block long, part int, answer binary"), "windows")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +92,7 @@ def without_repeats(docs: DataFrame, least: int = 50, doc_id: str = "doc_id", te
 
 
 _KEYS = [("block", pa.int64()), ("part", pa.int32()), ("keys", pa.binary()), ("several", pa.binary())]
-_SEGMENTS = [("block", pa.int64()), ("part", pa.int32()), ("docs", pa.binary()), ("sizes", pa.binary()), ("data", pa.binary())]
+_SEGMENTS = [("block", pa.int64()), ("part", pa.int32()), ("shelves", pa.binary()), ("docs", pa.binary()), ("sizes", pa.binary()), ("data", pa.binary())]
 _ANSWER = [("block", pa.int64()), ("part", pa.int32()), ("answer", pa.binary())]
 
 
@@ -158,8 +160,9 @@ class _Block:
         np.add.at(whole, np.minimum(np.concatenate([[0], stops[:-1]]), len(keys)), 1)
         np.add.at(whole, np.clip(np.maximum(stops - self.least + 1, np.concatenate([[0], stops[:-1]])), 0, len(keys)), -1)
         whole = np.cumsum(whole[:-1], dtype=np.int8) > 0
-        new = np.arange(len(keys)) % self.sizes.run_windows == 0
-        new[1:] |= (keys[1:] != keys[:-1]) | (whole[1:] != whole[:-1])
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (whole[1:] != whole[:-1])
+        new[:: self.sizes.run_windows] = True
         new[stops[stops < len(keys)]] = True
         starts = np.flatnonzero(new)
         counts = np.diff(np.append(starts, len(keys)))
@@ -218,19 +221,20 @@ class _Segments:
         self.texts = list(found)
         self.least_doc = np.full(len(found), NO_ID)
         np.minimum.at(self.least_doc, self.which, docs)
-        part = np.zeros(len(found), np.int64)
-        part[self.which] = ((keys >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
+        shelves, part = parts * block.sizes.shelves, np.zeros(len(found), np.int64)
+        part[self.which] = ((keys >> np.uint64(40)) * np.uint64(shelves) >> np.uint64(24)).astype(np.int64)
         spread = np.zeros(len(found), bool)
         spread[self.which] = common
-        part[spread] = [zlib.crc32(self.texts[i]) % parts for i in np.flatnonzero(spread)]
-        self.order, self.part = np.argsort(part, kind="stable"), np.sort(part, kind="stable")
+        part[spread] = [zlib.crc32(self.texts[i]) % shelves for i in np.flatnonzero(spread)]
+        self.order = np.argsort(part, kind="stable")
+        self.part, self.shelf = np.divmod(part[self.order], block.sizes.shelves)
 
     def messages(self) -> Iterator[tuple]:
         """The distinct segments by part."""
         for i, j in _ranges(self.part):
             some = self.order[i:j]
             texts = [self.texts[k] for k in some]
-            yield self.block.number, int(self.part[i]), self.least_doc[some].tobytes(), np.array([len(x) for x in texts], np.int32).tobytes(), b"".join(texts)
+            yield self.block.number, int(self.part[i]), self.shelf[i:j].astype(np.int32).tobytes(), self.least_doc[some].tobytes(), np.array([len(x) for x in texts], np.int32).tobytes(), b"".join(texts)
 
     def repeated(self, answers: list[bytes]) -> np.ndarray:
         """First bytes of all windows that a document with a smaller id holds, from the parts' answers."""
@@ -301,23 +305,37 @@ def _shared_keys(part: pa.Table, common_blocks: int) -> Iterator[tuple]:
 
 def _repeated_windows(part: pa.Table, least: int) -> Iterator[tuple]:
     """For each block's segments a bit per window: whether a document with a smaller id than the segment's holds it."""
-    found: dict[bytes, int] = {}
-    which, docs = [], []
-    for row_docs, sizes, data in zip(part["docs"].to_pylist(), part["sizes"].to_pylist(), part["data"].to_pylist(), strict=True):
-        ends = np.cumsum(np.frombuffer(sizes, np.int32), dtype=np.int64).tolist()
-        which.append(np.array([found.setdefault(data[a:b], len(found)) for a, b in zip([0, *ends[:-1]], ends, strict=True)], np.int64))
-        docs.append(np.frombuffer(row_docs, np.int64))
+    shelves = [np.frombuffer(x, np.int32) for x in part["shelves"].to_pylist()]
+    docs = [np.frombuffer(x, np.int64) for x in part["docs"].to_pylist()]
+    ends = [np.cumsum(np.frombuffer(x, np.int32), dtype=np.int64) for x in part["sizes"].to_pylist()]
+    texts = part["data"].to_pylist()
+    bits: list[list[np.ndarray]] = [[] for _ in texts]
+    for shelf in range(max(int(x[-1]) for x in shelves) + 1):
+        found: dict[bytes, int] = {}
+        own = []
+        for i, text in enumerate(texts):
+            a, b = np.searchsorted(shelves[i], [shelf, shelf + 1]).tolist()
+            cuts = [int(ends[i][a - 1]) if a else 0, *ends[i][a:b].tolist()]
+            own.append((np.array([found.setdefault(text[x:y], len(found)) for x, y in pairwise(cuts)], np.int64), docs[i][a:b]))
+        if found:
+            starts, counts, earliest = _earliest(found, own, least)
+            for row, (which, ids) in zip(bits, own, strict=True):
+                row.append(earliest[_spread(starts[which], counts[which])] < np.repeat(ids, counts[which]))
+    for block, number, row in zip(part["block"].to_pylist(), part["part"].to_pylist(), bits, strict=True):
+        yield block, number, np.packbits(np.concatenate(row)).tobytes()
+
+
+def _earliest(found: dict[bytes, int], own: list[tuple[np.ndarray, np.ndarray]], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window and number of windows of each segment, and by window the smallest id that holds it."""
     first_doc = np.full(len(found), NO_ID)
-    np.minimum.at(first_doc, np.concatenate(which), np.concatenate(docs))
+    for which, ids in own:
+        np.minimum.at(first_doc, which, ids)
     sizes = np.array([len(x) for x in found], np.int64)
     starts, counts = np.cumsum(sizes) - sizes, sizes - least + 1
-    windows = _spread(starts, counts)
     order, begins = common_starts(np.frombuffer(b"".join(found), np.uint8), least)
-    holder = np.full(len(order), NO_ID)  # by position: the segment's id at windows, the largest number elsewhere
-    holder[windows] = np.repeat(first_doc, counts)
+    holder = np.full(len(order), NO_ID)  # positions that begin no window have the largest number
+    holder[_spread(starts, counts)] = np.repeat(first_doc, counts)
     groups = np.flatnonzero(begins)
     earliest = np.empty(len(order), np.int64)
     earliest[order] = np.repeat(np.minimum.reduceat(holder[order], groups), np.diff(np.append(groups, len(order))))
-    for block, number, own, ids in zip(part["block"].to_pylist(), part["part"].to_pylist(), which, docs, strict=True):
-        bits = earliest[_spread(starts[own], counts[own])] < np.repeat(ids, counts[own])
-        yield block, number, np.packbits(bits).tobytes()
+    return starts, counts, earliest

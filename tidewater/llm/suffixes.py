@@ -48,12 +48,15 @@ def common_starts(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]
     begins = np.ones(len(order), bool)
     begins[1:] = before[source[1:]] != before[source[:-1]]
     apart = begins.copy()
-    together = np.flatnonzero(~begins)
+    together = np.flatnonzero(~begins).astype(np.int32)
+    own, neighbour, left = source[together], source[together - 1], len(together)
     for _ in range(least - 1):
         group = np.cumsum(apart, dtype=np.int32)
-        split = group[source[together]] != group[source[together - 1]]
-        if not split.any():
+        same = group[own] == group[neighbour]
+        apart[together] = ~same
+        before, left = left, int(np.count_nonzero(same))
+        if left == before:
             break
-        apart[together[split]] = True
-        together = together[~split]
+        if left < 0.8 * len(together):
+            together, own, neighbour = together[same], own[same], neighbour[same]
     return order, apart
