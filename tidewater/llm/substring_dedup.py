@@ -41,7 +41,7 @@ from tidewater.llm.tables import written
 class Sizes:
     """How the work is cut up; results don't depend on it."""
 
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
     slice_bytes: int = 1 << 16  # windows are keyed in slices of this size, to stay in the CPU cache
     run_windows: int = 256  # a longer run of windows with one key becomes several segments
     part_keys: int = 1 << 21
@@ -234,7 +234,7 @@ class _Segments:
         for i, j in _ranges(self.part):
             some = self.order[i:j]
             texts = [self.texts[k] for k in some]
-            yield self.block.number, int(self.part[i]), self.shelf[i:j].astype(np.int32).tobytes(), self.least_doc[some].tobytes(), np.array([len(x) for x in texts], np.int32).tobytes(), b"".join(texts)
+            yield self.block.number, int(self.part[i]), self.shelf[i:j].astype(np.int32).tobytes(), self.least_doc[some].tobytes(), np.array([len(x) for x in texts], np.int32).tobytes(), zstandard.compress(b"".join(texts), 1)
 
     def repeated(self, answers: list[bytes]) -> np.ndarray:
         """First bytes of all windows that a document with a smaller id holds, from the parts' answers."""
@@ -308,7 +308,7 @@ def _repeated_windows(part: pa.Table, least: int) -> Iterator[tuple]:
     shelves = [np.frombuffer(x, np.int32) for x in part["shelves"].to_pylist()]
     docs = [np.frombuffer(x, np.int64) for x in part["docs"].to_pylist()]
     ends = [np.cumsum(np.frombuffer(x, np.int32), dtype=np.int64) for x in part["sizes"].to_pylist()]
-    texts = part["data"].to_pylist()
+    texts = [zstandard.decompress(x) for x in part["data"].to_pylist()]
     bits: list[list[np.ndarray]] = [[] for _ in texts]
     for shelf in range(max(int(x[-1]) for x in shelves) + 1):
         found: dict[bytes, int] = {}
