@@ -305,19 +305,3 @@ def test_dictionary_screen_matches_code_list(spark):
     quals = code_dictionary(spark, RIDOH_QUALIFIER_DICTIONARY, "string")
     readings = spark.createDataFrame([(q,) for q in (None, "N", "n", "Z", "V")], "q string")
     assert rows(drop_excluded(readings, "q", quals), "q") == [(None,), ("Z",), ("n",)]
-
-
-def test_row_numbers_follow_order_across_partitions(spark):
-    from tidewater.operators.reshape import number_rows
-
-    df = spark.range(0, 500).selectExpr("(id * 7919) % 500 AS k").repartition(7)
-    got = [(r["k"], r["row_id"]) for r in number_rows(df, "k").collect()]
-    assert sorted(got) == [(k, k + 1) for k in range(500)]
-
-
-def test_fill_up_down_prefers_next_value(spark):
-    from tidewater.operators.reshape import fill_up_down
-
-    df = spark.createDataFrame([("s", i, v) for i, v in enumerate([None, 1.0, None, 3.0, None])], "k string, o int, v double")
-    got = [r["v"] for r in fill_up_down(df, ["k"], "o", ["v"]).orderBy("o").collect()]
-    assert got == [1.0, 1.0, 3.0, 3.0, 3.0]

@@ -11,15 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
-def first_in_order(value: Column, order: Column) -> Column:
-    """Aggregate: ``value`` of the row with the least ``order`` (nulls in value kept)."""
-    return F.min_by(value, order)
-
-
 def first_present(value: Column, order: Column) -> Column:
     """Aggregate: the first non-null ``value`` in ``order``; null if there is none."""
     return F.min_by(value, F.when(value.isNotNull(), order))
@@ -32,11 +26,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
-def conditional_mean(value: Column, condition: Column) -> Column:
-    """Aggregate: mean of ``value`` over rows meeting ``condition``; null if none."""
-    return F.avg(F.when(condition, value))
-
-
 def min_max_strict(value: Column) -> tuple[Column, Column]:
     """Aggregates: least and greatest value, both null when any value is null."""
     complete = F.count(value) == F.count(F.lit(1))
@@ -47,44 +36,3 @@ def ordered_join(value: Column, order: Column, sep: str = ", ") -> Column:
     """Aggregate: values joined by ``sep`` in ``order`` (a group-concat)."""
     pairs = F.array_sort(F.collect_list(F.struct(order.alias("o"), value.alias("v"))))
     return F.array_join(F.transform(pairs, lambda p: p["v"]), sep)
-
-
-def melt_readings(df: DataFrame, ids: Sequence[str], readings: Sequence[str]) -> DataFrame:
-    """Long form: one row per (ids, reading) with the reading name and value."""
-    return df.unpivot(list(ids), list(readings), "reading", "value")
-
-
-def number_rows(df: DataFrame, *order: str, name: str = "row_id") -> DataFrame:
-    """Number rows 1..n in ``order`` without a window over the whole table.
-
-    Rows are range-partitioned and sorted on ``order``; each partition numbers
-    its own rows and adds the row count of the partitions before it. The
-    range-partitioned rows are checkpointed first, so the count pass and the
-    numbering pass see the same partitions (range bounds come from a sample).
-    Only the per-partition counts (one row per partition) are gathered and
-    broadcast. Ties in ``order`` are numbered in an arbitrary order.
-    """
-    ranged = (
-        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + local)
-        .drop("_part", "_offset")
-    )
-
-
-def fill_up_down(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
-    """Within each ``keys`` group, a null takes the next non-null value in ``order``, else the previous.
-
-    Meant for small groups (one station and time); non-null values never change.
-    """
-    ahead = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    behind = Window.partitionBy(*keys).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumns(
-        {c: F.coalesce(F.last(c, ignorenulls=True).over(ahead), F.last(c, ignorenulls=True).over(behind)) for c in columns}
-    )

@@ -34,6 +34,7 @@ from tidewater.functions import (
 from tidewater.operators.joins import attach_dimension, rows_with_keys
 from tidewater.operators.quality import accepted_unit, first_problem, is_one_of
 from tidewater.operators.reshape import first_per_key, first_present
+from tidewater.operators.sequence import PART_ROWS, Sequence
 from tidewater.plans.observations import drop_order, order_key, project_observations
 from tidewater.plans.sqltext import clock, first_word as first_word_sql, num, obs_select, quoted, stamp, ymd
 from tidewater.sources.tables import FILE_COLUMN, LINE_COLUMN, landed
@@ -41,6 +42,7 @@ from tidewater.sources.tables import FILE_COLUMN, LINE_COLUMN, landed
 COALITION = "WQP"
 FILE_MARK = "WQP"
 SITE = "monitoring_location_identifier"
+FILLED_SERIES = {"Temperature": "temperature", "Oxygen": "oxygen", "pH": "ph"}
 SITE_COLUMNS = {"location": "monitoring_location_name", "town": "county_name", "lat": "lat", "long": "lon"}
 
 
@@ -104,6 +106,36 @@ def curate_wqp_daily(results: DataFrame, sites: DataFrame) -> DataFrame:
     return _with_sites(grouped, sites, midnight(F.col("date")))
 
 
+def series_lines(results: DataFrame, listing: DataFrame, pcodes=WQP_FILLED_PCODES) -> DataFrame:
+    """Result lines of listed sites with their value text in the column of their series, if they belong to one."""
+    lines = rows_with_keys(results.where(F.col("usgs_pcode").isin(list(pcodes))), listing, SITE, SITE)
+    series = before_comma(F.col("characteristic_name"))
+    return lines.select(
+        "file_name",
+        "line_no",
+        F.col(SITE).alias("stn_id"),
+        parse_ymd(F.col("activity_start_date")).alias("date"),
+        *[F.when(series == name, F.col("result_measure_value")).alias(c) for name, c in FILLED_SERIES.items()],
+    )
+
+
+def filled_lines(
+    results: DataFrame, sites: DataFrame, states=WQP_STATES, pcodes=WQP_FILLED_PCODES, part_rows: int = PART_ROWS
+) -> DataFrame:
+    """Result lines numbered overall and per station, with gaps filled from the same station and day.
+
+    Lines follow (file_name, line_no). A missing value takes the next one of
+    its series on that day, else the last one before. Days without a valid date
+    count as one day of their station.
+    """
+    lines = Sequence(series_lines(results, sites_in(sites, states), pcodes), ["file_name", "line_no"], part_rows)
+    lines.number("row")
+    lines.number("station_row", within=("stn_id",))
+    columns = list(FILLED_SERIES.values())
+    lines.fill(columns, within=("stn_id", "date"))
+    return lines.rows.select("row", "station_row", "stn_id", "date", *columns)
+
+
 def curate_wqp_filled(
     results: DataFrame,
     sites: DataFrame,
@@ -115,20 +147,16 @@ def curate_wqp_filled(
     Sites are those listed in ``states``; metadata comes from each site's first
     listing. 'first' follows (file_name, line_no). Salinity and depth are null.
     """
-    in_states = sites.where(F.col("state_code").isin(list(states)))
     listing = first_per_key(
-        in_states.select(SITE, *SITE_COLUMNS.values(), F.struct(FILE_COLUMN, LINE_COLUMN).alias("_o")),
+        sites_in(sites, states).select(SITE, *SITE_COLUMNS.values(), F.struct(FILE_COLUMN, LINE_COLUMN).alias("_o")),
         [SITE],
         "_o",
     )
-    r = rows_with_keys(results.where(F.col("usgs_pcode").isin(list(pcodes))), listing, SITE, SITE)
-    series = before_comma(F.col("characteristic_name"))
     order = F.struct("file_name", "line_no")
-    text = F.col("result_measure_value")
-    daily = r.groupBy(SITE, parse_ymd(F.col("activity_start_date")).alias("date")).agg(
-        first_present(F.when(series == "Temperature", text), order).alias("_temp"),
-        first_present(F.when(series == "Oxygen", text), order).alias("_do"),
-        first_present(F.when(series == "pH", text), order).alias("_ph"),
+    daily = series_lines(results, listing, pcodes).groupBy(F.col("stn_id").alias(SITE), "date").agg(
+        first_present(F.col("temperature"), order).alias("_temp"),
+        first_present(F.col("oxygen"), order).alias("_do"),
+        first_present(F.col("ph"), order).alias("_ph"),
     )
     joined = daily.join(listing, SITE, "inner")
     columns = {
@@ -216,11 +244,14 @@ def late_lines(results: DataFrame, max_days: int = 365) -> DataFrame:
     )
 
 
+def sites_in(sites: DataFrame, states=WQP_STATES) -> DataFrame:
+    """Listings in the given states."""
+    return sites.where(F.col("state_code").isin(list(states)))
+
+
 def sites_in_states(sites: DataFrame, states=WQP_STATES) -> DataFrame:
     """Listings in the requested states with the bare state code."""
-    return sites.where(F.col("state_code").isin(list(states))).withColumn(
-        "state", strip_prefix(F.col("state_code"), "US:")
-    )
+    return sites_in(sites, states).withColumn("state", strip_prefix(F.col("state_code"), "US:"))
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -252,6 +283,11 @@ def curate_wqp_filled_job(spark: SparkSession, root: str) -> DataFrame:
     return curate_wqp_filled(*_inputs(spark, root))
 
 
+def wqp_filled_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered result lines with gaps filled from the same site and day."""
+    return filled_lines(*_inputs(spark, root))
+
+
 def site_last_seen_job(spark: SparkSession, root: str) -> DataFrame:
     """Latest wanted sampling time per portal site."""
     return last_seen(landed(spark, root, "wqp_results"))
@@ -358,3 +394,19 @@ FROM (SELECT *, {ymd("activity_start_date")} AS date FROM wqp_results) GROUP BY
 SITES_IN_STATES_SQL = f"""
 SELECT *, replace(state_code, 'US:', '') AS state FROM wqp_sites WHERE state_code IN ({quoted(WQP_STATES)})
 """
+_SERIES = {
+    c: f"CASE WHEN split_part(characteristic_name, ',', 1) = '{name}' THEN result_measure_value END" for name, c in FILLED_SERIES.items()
+}
+WQP_FILLED_LINES_SQL = f"""
+WITH l AS (
+    SELECT row_number() OVER (ORDER BY file_name, line_no) AS row, monitoring_location_identifier AS stn_id,
+           {ymd("activity_start_date")} AS date, {", ".join(f"{v} AS {c}" for c, v in _SERIES.items())}
+    FROM wqp_results
+    WHERE usgs_pcode IN ({quoted(WQP_FILLED_PCODES)}) AND monitoring_location_identifier IN (
+        SELECT monitoring_location_identifier FROM wqp_sites WHERE state_code IN ({quoted(WQP_STATES)})))
+SELECT row, row_number() OVER (PARTITION BY stn_id ORDER BY row) AS station_row, stn_id, date,
+       {", ".join(f"coalesce(first_value({c} IGNORE NULLS) OVER down, last_value({c} IGNORE NULLS) OVER up) AS {c}" for c in _SERIES)}
+FROM l
+WINDOW down AS (PARTITION BY stn_id, date ORDER BY row ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+       up AS (PARTITION BY stn_id, date ORDER BY row ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
