@@ -32,12 +32,22 @@ def test_tab_export_reads_back(spark, scratch):
     assert sorted(typed.collect(), key=str) == sorted(df.collect(), key=str)
 
 
-def test_quote_all_and_headerless(spark, scratch):
-    df = spark.createDataFrame([("a", 1.5)], "x string, y double")
-    path = os.path.join(scratch, "quoted")
-    write_delimited(df, path, sep="\t", quote_all=True, header=False)
-    lines = [line for f in os.listdir(path) if f.startswith("part") for line in open(os.path.join(path, f))]
-    assert lines == ['"a"\t"1.5"\n']
+def written_lines(path):
+    return [line for f in sorted(os.listdir(path)) if f.startswith("part") for line in open(os.path.join(path, f))]
+
+
+def test_only_text_is_quoted_on_request(spark, scratch):
+    df = spark.createDataFrame([("a", 1.5, None, dt.date(2020, 1, 2)), ('b "c"', None, "NA", None)], "x string, y double, z string, d date").coalesce(1)
+    write_delimited(df, os.path.join(scratch, "quoted"), quote_strings=True)
+    assert written_lines(os.path.join(scratch, "quoted")) == ['"x"\t"y"\t"z"\t"d"\n', '"a"\t1.5\tNA\t2020-01-02\n', '"b ""c"""\tNA\t"NA"\tNA\n']
+    write_delimited(df, os.path.join(scratch, "bare"), sep=",", header=False)
+    assert written_lines(os.path.join(scratch, "bare")) == ["a,1.5,NA,2020-01-02\n", '"b ""c""",NA,"NA",NA\n']
+
+
+def test_each_part_has_one_header(spark, scratch):
+    write_delimited(spark.range(10).repartition(3), os.path.join(scratch, "parts"))
+    lines = written_lines(os.path.join(scratch, "parts"))
+    assert lines.count("id\n") == 3 and len(lines) == 13
 
 
 def test_file_pattern_selects_files(spark, scratch):
@@ -109,14 +119,33 @@ def test_batch_publish_writes_every_output(spark, scratch):
     assert sum(sizes[f"curate_{name}"].rows for name in SOURCES) == sizes["combined_observations"].rows
     markers = report.map_markers_job(spark, data_dir("sf0.001")).collect()
     assert (sizes["map_markers"].rows, sizes["map_markers"].cells) == (len(markers), sum(v is not None for r in markers for v in r))
-    # A refresh of one coalition replaces only its partitions.
-    from tidewater.plans.combined import publish_observations, read_observations
 
-    table = os.path.join(out, "observations")
-    before = read_observations(spark, table).groupBy("coalition").count().collect()
-    ridoh_rows = read_observations(spark, table).where("coalition = 'ridoh'").limit(3)
-    sample = ridoh_rows.collect()
-    publish_observations(spark.createDataFrame(sample, ridoh_rows.schema), table)
-    after = {r["coalition"]: r["count"] for r in read_observations(spark, table).groupBy("coalition").count().collect()}
-    assert {r["coalition"]: r["count"] for r in before if r["coalition"] != "ridoh"} == {k: v for k, v in after.items() if k != "ridoh"}
-    assert after["ridoh"] == len(sample)
+
+def test_refresh_switches_readers_to_a_complete_version(spark, scratch):
+    from tidewater.plans.combined import publish_observations, read_observations
+    from tidewater.schemas import ORDER_COLUMN
+
+    order = f"{ORDER_COLUMN} struct<source: int, file: string, line: bigint, dim_file: string, dim_line: bigint>"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OBSERVATION_SCHEMA.fields) + ", " + order
+
+    def made(*rows):
+        some = [(s, *[None] * 9, c, None if y is None else dt.date(y, 1, 1), None, (0, "f", 1, None, None)) for s, c, y in rows]
+        return spark.createDataFrame(some, schema)
+
+    stations = lambda df: sorted((r.coalition, r.stn_id) for r in df.collect())
+    table = os.path.join(scratch, "table")
+    publish_observations(made(("a", "WQP", 2001), ("b", "WQP", None), ("c", "ridoh", 2001), ("d", "buzzards", 2002)), table)
+    old = read_observations(spark, table)
+    first = [("WQP", "a"), ("WQP", "b"), ("buzzards", "d"), ("ridoh", "c")]
+    assert stations(old) == first
+    broken = made(("x", "WQP", 2001)).withColumn("stn_id", F.raise_error(F.lit("made-up failure")))
+    try:
+        publish_observations(broken, table)
+    except Exception as error:
+        assert "made-up failure" in str(error)
+    assert stations(read_observations(spark, table)) == first
+    publish_observations(made(("e", "WQP", 2003)), table, ["WQP", "ridoh"])  # one has fewer years now, one nothing at all
+    assert stations(read_observations(spark, table)) == [("WQP", "e"), ("buzzards", "d")]
+    assert stations(old) == first  # who began to read before still has the old table
+    publish_observations(made(), table, ["WQP", "buzzards"])
+    assert stations(read_observations(spark, table)) == []

@@ -3,13 +3,15 @@
 The four curated sources are unioned by name in a fixed source order; each
 row keeps an ``_ord`` key (source rank, first raw line, station listing) so
 first-row rules give the same answer however Spark partitions the rows.
-The published table is Parquet partitioned by coalition and year, written
-with dynamic partition overwrite so a refresh of some coalitions replaces
-only theirs.
+The published table is Parquet partitioned by coalition and year. A refresh
+of some coalitions replaces only theirs, and readers switch to it at once.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,18 @@ from tidewater.operators.quality import accepted_unit, has_text, is_one_of, none
 from tidewater.plans import buzzards, chesapeake, ridoh, wqp
 from tidewater.plans.observations import drop_order
 from tidewater.plans.summary import landed_extra_sites, station_catalog, station_summary
-from tidewater.schemas import OBSERVATION_COLUMNS, ORDER_COLUMN, READING_COLUMNS
+from tidewater.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, ORDER_COLUMN, READING_COLUMNS
 from tidewater.session import fresh_path
 from tidewater.streaming.merge import read_batches
 from tidewater.sources.delimited import read_delimited, write_delimited
 from tidewater.sources.tables import landed
 
+VERSION_SCHEMA = "version long, coalition string, folder string"
+_STORED = ", ".join(
+    [f"`{f.name}` {f.dataType.simpleString()}" for f in OBSERVATION_SCHEMA.fields if f.name != "coalition"]
+    + [f"{ORDER_COLUMN} struct<source: int, file: string, line: bigint, dim_file: string, dim_line: bigint>"]
+)
+
 
 def combine(*curated: DataFrame) -> DataFrame:
     """Bag union by column name; nothing merged or dropped."""
@@ -44,32 +52,59 @@ def combined(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def publish_observations(observations: DataFrame, path: str) -> None:
-    """Write observations partitioned by coalition and year.
+def publish_observations(observations: DataFrame, path: str, recurated: Sequence[str] = ()) -> None:
+    """Write observations partitioned by coalition and year as the new version of the table at ``path``.
 
-    In an existing table the coalitions that the frame holds are replaced as a
-    whole, so years that a source no longer reports disappear; the others
-    stay. ``_ord`` is stored so the source order stays recoverable for
-    first-row rules. Rows are rebalanced on the partition columns first, so
-    each task writes few folders, and AQE splits a coalition-year that holds
-    far more rows than the others.
+    The coalitions in ``recurated``, and all that the frame holds, are replaced
+    as a whole, even by nothing; the others stay. Data goes to a new folder,
+    and one small file then names the folder of each coalition. Readers see
+    the old version whole until that file is there, also if the run fails
+    before. Folders that no version needs are left for the table's owner to
+    retire. Publish one refresh at a time.
+
+    ``_ord`` is stored so the source order stays recoverable for first-row
+    rules. Rows are rebalanced on the partition columns, so each task writes
+    few folders, and AQE splits a coalition-year that holds far more rows than
+    the others.
     """
     spark = observations.sparkSession
-    fresh = read_batches(spark, path) is None
-    target = path if fresh else fresh_path(spark, "refresh")
+    folder = f"data/{uuid.uuid4().hex}"
     rows = observations.withColumn("year", F.year("date")).hint("rebalance", "coalition", "year")
-    rows.write.partitionBy("coalition", "year").parquet(target)
-    if fresh:
-        return
-    staged = spark.read.parquet(target)
-    for (coalition,) in staged.select("coalition").distinct().collect():  # one of a handful of programmes each
-        part = staged.where(F.col("coalition") == coalition).drop("coalition").hint("rebalance", "year")
-        part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(f"{path}/coalition={coalition}")
+    rows.write.partitionBy("coalition", "year").parquet(f"{path}/{folder}")
+    version, folders = _current(spark, path)
+    folders = {c: f for c, f in folders.items() if c not in recurated}
+    if held := observations_in(spark, f"{path}/{folder}"):
+        folders |= dict.fromkeys(held, folder)
+    entries = [(version + 1, c, f) for c, f in folders.items()] or [(version + 1, None, None)]
+    spark.createDataFrame(entries, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def observations_in(spark: SparkSession, folder: str) -> list[str]:
+    """The coalitions with rows in one data folder: a handful, from the folder names."""
+    rows = spark.read.schema(f"{_STORED}, coalition string, year int").parquet(folder)
+    return [r.coalition for r in rows.select("coalition").distinct().collect()]
+
+
+def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """The number of the current version and the data folder of each coalition; 0 before the first."""
+    entries = read_batches(spark, f"{path}/versions")
+    if entries is None:
+        return 0, {}
+    latest = entries.where(F.col("version") == entries.agg(F.max("version")).first()[0]).collect()
+    return latest[0].version, {r.coalition: r.folder for r in latest if r.coalition}
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """A published observation table, with ``_ord``, in the 13-column layout."""
-    return spark.read.parquet(path).select(*OBSERVATION_COLUMNS, ORDER_COLUMN)
+    """The current version of a published observation table, with ``_ord``, in the 13-column layout."""
+    version, folders = _current(spark, path)
+    if not version:
+        raise FileNotFoundError(f"no observations are published at {path}")
+    out = spark.createDataFrame([], f"{_STORED}, coalition string").select(*OBSERVATION_COLUMNS, ORDER_COLUMN)
+    for folder in sorted(set(folders.values())):
+        rows = spark.read.schema(f"{_STORED}, coalition string, year int").parquet(f"{path}/{folder}")
+        wanted = [c for c, f in folders.items() if f == folder]
+        out = out.unionByName(rows.where(F.col("coalition").isin(wanted)).select(*OBSERVATION_COLUMNS, ORDER_COLUMN))
+    return out
 
 
 def combined_observations_job(spark: SparkSession, root: str) -> DataFrame:
