@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import random
 import re
 import zlib
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tokenizers import Tokenizer
 
-from tidewater.llm import chat, html_text, mixing, packing, quality_rules, queries, shards, tables, toxicity, url_filter
+from tidewater.llm import chat, html_text, mixing, packing, quality_rules, queries, shards, tables, tokens, toxicity, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t", "one", "a\x0bb  c\n\na b\na b", "é ß 漢字 <|endoftext|> It's, 12.", "x y z " * 40, "w " * 5000]
@@ -256,3 +257,16 @@ def test_rare_words_count_in_large_tables(spark):
     model = url_filter.train(spark.createDataFrame(frequent + unwanted, "page_id long, url string"))
     other = spark.createDataFrame([(1, "https://plain.net/zzjackpotzz/zzbonuszz/zzjackpotzz/zzbonuszz")], "page_id long, url string")
     assert url_filter.judged(other, [], model).first().verdict == "block"
+
+
+def test_encoder_equals_tokenizer_on_odd_characters(monkeypatch):
+    """Made-up texts of letters that change length, marks, joined and separate accents, and all kinds of blanks."""
+    path = queries.tokenizer_path()
+    plain, rng = Tokenizer.from_file(path), random.Random(1)
+    parts = [*"abXYZ,.  \n\t'_-", "\u0130", "\u0130, ", "e\u0301", "\u00e9", "\u0307", "\u0958", "\ufb2a", "\u1112\u1161", "\u00bd", "\u0663", "\u017f", "\u00a0", "\u2028", "\u200d", "\U0001f642", "<|endoftext|>", "<|", "'s"]
+    for limit in (tokens.WORD_BYTES, 5000):
+        monkeypatch.setattr(tokens, "WORD_BYTES", limit)
+        encoder = tokens.Encoder(path)
+        for _ in range(4000):
+            text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 14)))
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)

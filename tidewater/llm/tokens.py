@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 1_000_000  # about 200 MB; beyond it the memory starts anew
-WORDS_AT_ONCE = 256
-#: a comma or full stop after a letter or digit is a token of its own, so it needn't make a word of its own
-_MARK = re.compile(r"([,.])(?<=[^\W_][,.]) ")
+WORD_BYTES = 80 << 20  # beyond about this size the memory of words starts anew
+ENTRY_BYTES = 200  # of a short word and its ids
+WORDS_AT_ONCE = 1024
+#: a comma or full stop after one of these letters and digits is a token of its own, so it needn't make a word of its own;
+#: others, like the capital I with a dot, may end in a mark that joins it
+_MARK = re.compile(r"([,.])(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ž][,.]) ")
 
 
 class Encoder:
@@ -30,6 +33,7 @@ class Encoder:
         one, two, mark = (self._whole(x) for x in ("two", "words", ","))
         self.by_word = self._whole("Two words,") == one + two + mark
         self.words: dict[str, bytes] = {"": b""}
+        self.size = 0
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text, without special tokens at its ends; none for null."""
@@ -42,10 +46,13 @@ class Encoder:
         words = _MARK.sub(r" \1 ", text.replace("\n", " ")).split(" ")
         ids = list(map(self.words.get, words))
         if None in ids:
-            if len(self.words) > WORDS_KEPT:
-                self.words = {"": b""}
-            self._learn(list(set(words).difference(self.words)))
-            ids = map(self.words.__getitem__, words)
+            if self.size > WORD_BYTES:
+                self.words, self.size = {"": b""}, 0
+                ids = [None] * len(words)
+            new = [(i, word) for i, (word, known) in enumerate(zip(words, ids, strict=True)) if known is None]
+            self._learn(list({word: None for _, word in new if word}))
+            for i, word in new:
+                ids[i] = self.words[word]
         return b"".join(ids)
 
     def _whole(self, text: str) -> bytes:
@@ -55,10 +62,13 @@ class Encoder:
         """Encode several words in one call and tell their ids apart by their places."""
         for i in range(0, len(words), WORDS_AT_ONCE):
             some = words[i : i + WORDS_AT_ONCE]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = np.searchsorted([x[0] for x in found.offsets], np.cumsum([len(w) + 1 for w in some])) * 4
+            text = " ".join(some)
+            found = self.tokenizer.encode(text, add_special_tokens=False)
+            ids = array("I", found.ids).tobytes()
+            starts = np.fromiter((x[0] for x in found.offsets), np.int64, len(found))
+            ends = (np.searchsorted(starts, np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1)) * 4).tolist()
             self.words.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+            self.size += ENTRY_BYTES * len(some) + 2 * len(text)
 
 
 @lru_cache(maxsize=2)
