@@ -270,3 +270,12 @@ def test_encoder_equals_tokenizer_on_odd_characters(monkeypatch):
         for _ in range(4000):
             text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 14)))
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_long_runs_of_letters_and_long_words(spark):
+    """Made-up addresses: a million letters in one run, and a word longer than any usual one."""
+    word = "abcdefghij" * 5
+    words = spark.createDataFrame([(word, -3.0), ("cheap", -3.0), ("pills", -3.0)], "word string, chance double")
+    names = spark.createDataFrame([("cheap" + word + "pills",), ("xqz" * 30 + "cheap",), ("qx" * 500_000 + "pills",)], "name string")
+    found = {len(r.name): r.parts for r in url_filter.split_names(names, words, -8.0).collect()}
+    assert found == {60: ["cheap", word, "pills"], 95: ["xqz" * 30, "cheap"], 1_000_005: ["qx" * 500_000, "pills"]}

@@ -84,5 +84,5 @@ def mixed(docs: DataFrame, rates: DataFrame | None = None, seed: int = 11) -> Da
     rows = docs.join(rates.withColumnsRenamed({"_of": of, "rate": rate}), docs["source"].eqNullSafe(F.col(of)))
     rows = rows.withColumn(n, copies(F.col(rate), "doc_id", "text", seed=seed)).where(F.col(n) > 0)
     rows = rows.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(n))))
-    rows = rows.withColumn(place, F.xxhash64(F.lit(seed), "doc_id", copy))
+    rows = rows.withColumn(place, F.xxhash64(F.lit(seed), "doc_id", "text", copy))
     return rows.sort(place).select(*docs.columns)

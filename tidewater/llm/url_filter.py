@@ -29,7 +29,8 @@ from tidewater.llm.tables import written
 #: words of host names that mark training examples as unwanted
 UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "cheap", "gambling", "loans", "pills", "poker", "porn", "sex", "slots", "spam", "track", "tracker", "viagra", "xxx")
 BROADCAST_ROWS = 500_000
-LONGEST_WORD = 24
+HEAD = 16  # letters by which words are looked up; longer words are compared whole afterwards
+LETTER_COST = 2.5  # of each letter outside known words
 
 
 @dataclass(frozen=True)
@@ -68,18 +69,25 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
 
 def split_words(name: str, words: dict[str, float], unknown: float) -> list[str]:
     """The most probable words that make up ``name``; letters between known words stay together."""
-    best = [(0.0, 0)]
+    lengths = sorted({len(w) for w in words})
+    best, begin = [0.0], [0]
+    open_, since = 0.0, 0  # where an unknown stretch costs least to begin
     for end in range(1, len(name) + 1):
-        options = []
-        for start in range(max(0, end - LONGEST_WORD), end):
-            part = name[start:end]
-            options.append((best[start][0] + words.get(part, unknown - 2.5 * len(part)), start))
-        best.append(max(options))
+        option = (open_ + unknown - LETTER_COST * end, since)
+        for length in lengths:
+            if length > end:
+                break
+            chance = words.get(name[end - length : end])
+            if chance is not None:
+                option = max(option, (best[end - length] + chance, end - length))
+        best.append(option[0])
+        begin.append(option[1])
+        if option[0] + LETTER_COST * end >= open_:
+            open_, since = option[0] + LETTER_COST * end, end
     out, end = [], len(name)
     while end:
-        start = best[end][1]
-        out.append(name[start:end])
-        end = start
+        out.append(name[begin[end] : end])
+        end = begin[end]
     return out[::-1]
 
 
@@ -96,17 +104,21 @@ def _runs(text: Column) -> Column:
 
 def split_names(names: DataFrame, words: DataFrame, unknown: float) -> DataFrame:
     """(name, parts) for every distinct name, see :func:`split_words`."""
-    starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
-    lengths = F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1))
-    within = starts.select("name", "start", F.explode(lengths).alias("length")).select("name", F.substring("name", F.col("start"), F.col("length")).alias("word"))
-    known = within.join(words, "word").groupBy("name").agg(F.collect_set(F.struct("word", "chance")).alias("known"))
+    # names are looked up by their letters from each place on; a hash stands for the name, so no row holds a long one twice
+    names = names.withColumn("id", F.xxhash64("name"))
+    heads = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{HEAD}}}))"), F.lit(1))
+    heads = names.select("id", F.explode(heads).alias("head")).distinct()
+    lengths = F.explode(F.sequence(F.lit(1), F.length("head"))).alias("length")
+    within = heads.select("id", "head", lengths).select("id", F.expr("left(head, length)").alias("start")).distinct()
+    found = within.join(words.withColumn("start", F.left("word", F.lit(HEAD))), "start")
+    known = found.groupBy("id").agg(F.collect_set(F.struct("word", "chance")).alias("known"))
 
     @F.pandas_udf("array<string>")
     def parts(names: pd.Series, found: pd.Series, chances: pd.Series) -> pd.Series:
         tables = ({} if w is None else dict(zip(w, c, strict=True)) for w, c in zip(found, chances, strict=True))
         return pd.Series([split_words(n, t, unknown) for n, t in zip(names, tables, strict=True)], dtype=object)
 
-    return names.join(known, "name", "left").select("name", parts("name", "known.word", "known.chance").alias("parts"))
+    return names.join(known, "id", "left").select("name", parts("name", "known.word", "known.chance").alias("parts"))
 
 
 def train(urls: DataFrame, url: str = "url") -> Model:
