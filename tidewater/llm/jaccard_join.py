@@ -26,6 +26,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,13 +112,24 @@ def shared_counts(texts: DataFrame, words: int) -> DataFrame:
         common = np.concatenate([[0], np.cumsum(np.isin(grams, values[counts > 1]))])
         ends = np.cumsum(own, dtype=np.int64)
         shared = common[ends] - common[ends - own] + known
-        hit = shared > 0
-        all_docs, sizes = read("all_docs", np.int64), read("sizes", np.int64)
-        columns = [np.concatenate([docs[hit], all_docs]), np.concatenate([np.zeros(hit.sum(), np.int64), sizes]), np.concatenate([shared[hit], np.zeros(len(sizes), np.int64)]).astype(np.int64)]
+        bounds = np.cumsum([0, *(len(x) // 8 for x in group["docs"].to_pylist())])
+        found = [(docs[a:b][shared[a:b] > 0].tobytes(), shared[a:b][shared[a:b] > 0].astype(np.int64).tobytes()) for a, b in pairwise(bounds)]
+        docs, shared = (pa.array(x, pa.binary()) for x in zip(*found, strict=True))
+        return pa.table([group["slice"], docs, shared, group["all_docs"], group["sizes"]], ["slice", "docs", "shared", "all_docs", "sizes"])
+
+    def total(group: pa.Table) -> pa.Table:
+        docs, shared, all_docs, sizes = (np.frombuffer(b"".join(group[c].to_pylist()), np.int64) for c in ("docs", "shared", "all_docs", "sizes"))
+        some, which = np.unique(docs, return_inverse=True)
+        sums = np.zeros(len(some), np.int64)
+        np.add.at(sums, which, shared)
+        none = lambda x: np.zeros(len(x), np.int64)
+        columns = [np.concatenate(x) for x in ([some, all_docs], [none(some), sizes], [sums, none(all_docs)])]
         return pa.table(columns, ["doc_id", "n_shingles", "shared"])
 
-    rows = texts.mapInArrow(cut, "fragment int, docs binary, own binary, known binary, grams binary, witnesses binary, all_docs binary, sizes binary")
-    counts = rows.groupBy("fragment").applyInArrow(count, "doc_id long, n_shingles long, shared long")
+    # fragments answer in one row per slice of documents, so that rows don't grow as documents times fragments
+    rows = texts.mapInArrow(cut, "slice long, fragment int, docs binary, own binary, known binary, grams binary, witnesses binary, all_docs binary, sizes binary")
+    counts = rows.groupBy("fragment").applyInArrow(count, "slice long, docs binary, shared binary, all_docs binary, sizes binary")
+    counts = counts.groupBy("slice").applyInArrow(total, "doc_id long, n_shingles long, shared long")
     least = F.min(F.when(F.col("n_shingles") > 0, F.col("n_shingles"))).alias("least")
     return counts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), least, F.sum("shared").alias("shared"))
 
@@ -146,8 +158,10 @@ def _cut_slice(ids: np.ndarray, sets: list[np.ndarray], fragments: int) -> pa.Re
         single = np.argsort(d[~c], kind="stable")
         rows.append((f, ids[here].tobytes(), own[here].astype(np.uint32).tobytes(), known[here].astype(np.uint32).tobytes(), g[~c][single].tobytes(), g[c & ~again[part]].tobytes(), b"", b""))
     rows.append((int(ids[0] % fragments), *[b""] * 5, ids.astype(np.int64).tobytes(), lengths.astype(np.int64).tobytes()))
-    names = ["fragment", "docs", "own", "known", "grams", "witnesses", "all_docs", "sizes"]
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows, strict=True))], names)
+    own_slice = int(mix(ids.astype(np.uint64)).sum().view(np.int64))  # the same if the task runs again
+    names = ["slice", "fragment", "docs", "own", "known", "grams", "witnesses", "all_docs", "sizes"]
+    columns = [pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows, strict=True))]
+    return pa.RecordBatch.from_arrays([pa.array([own_slice] * len(rows), pa.int64()), *columns], names)
 
 
 def gram_sets(texts: DataFrame, words: int) -> DataFrame:
