@@ -28,6 +28,7 @@ from tidewater.llm.tokens import encoder
 
 ROUNDS = 6
 BROADCAST_FILES = 100_000
+TASK_BYTES = 16 << 20  # of the records that one task gathers into shards
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -49,26 +50,37 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 def records(docs: DataFrame, tokenizer: str, length: int, end_id: int = 1, pad_id: int = 0) -> DataFrame:
     """(doc_id, piece, tokens, record): each text's ids and the end id in records of ``length`` ids."""
 
+    end = np.array([end_id], "<u4").tobytes()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
             for first in range(0, len(batch), 256):
-                part, rows = batch.slice(first, 256), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                    ids = np.append(np.frombuffer(encode(text.as_py()), "<u4"), end_id)
-                    if ids.max() >= 1 << 16:
-                        raise ValueError("token ids don't fit in 16 bits")
-                    whole = np.full(-(-len(ids) // length) * length, pad_id, "<u2")
-                    whole[: len(ids)] = ids
-                    for n, at in enumerate(range(0, len(ids), length)):
-                        rows.append((doc_id, n, min(length, len(ids) - at), whole[at : at + length].tobytes()))
-                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-                columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "tokens", "record"])
+                part = batch.slice(first, 256)
+                texts = [encode(x.as_py()) + end for x in part.column(1)]
+                yield _records(part.column(0), texts, length, pad_id)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, tokens int, record binary")
 
 
+def _records(doc_ids: pa.Array, texts: list[bytes], length: int, pad_id: int) -> pa.RecordBatch:
+    """The ids of some texts, laid out in one array in which each text begins a record."""
+    ids = np.frombuffer(b"".join(texts), "<u4")
+    if ids.max() >= 1 << 16:
+        raise ValueError("token ids don't fit in 16 bits")
+    sizes = np.array([len(x) // 4 for x in texts])
+    parts = -(-sizes // length)
+    begins, total = np.cumsum(parts) - parts, int(parts.sum())
+    whole = np.full(total * length, pad_id, "<u2")
+    whole[np.arange(len(ids)) + np.repeat(begins * length - (np.cumsum(sizes) - sizes), sizes)] = ids
+    doc = np.repeat(np.arange(len(texts)), parts)
+    piece = np.arange(total) - begins[doc]
+    offsets = pa.py_buffer((np.arange(total + 1) * 2 * length).astype(np.int32))
+    record = pa.Array.from_buffers(pa.binary(), total, [None, offsets, pa.py_buffer(whole)])
+    tokens = np.minimum(length, sizes[doc] - piece * length)
+    return pa.RecordBatch.from_arrays([doc_ids.take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(tokens.astype(np.int32)), record], ["doc_id", "piece", "tokens", "record"])
+
+
 def training_order(docs: DataFrame, tokenizer: str, length: int = 512, per_shard: int = 1024, key: int = 1) -> DataFrame:
     """One row per shard: shard, first_slot, doc_ids, pieces, tokens and data.
 
@@ -90,7 +102,9 @@ def training_order(docs: DataFrame, tokenizer: str, length: int = 512, per_shard
 
     rows = stored.join(starts, "file").select(slot(F.col("start") + F.col("row")).alias("slot"), "doc_id", "piece", "tokens", "record")
     rows = rows.withColumn("shard", F.floor(F.col("slot") / per_shard))
-    rows = rows.repartitionByRange("shard").sortWithinPartitions("slot")
+    # shards have equal sizes and numbers without gaps, so no sample of the rows is needed to spread them
+    tasks = max(1, min(-(-size // per_shard), -(-size * 2 * length // TASK_BYTES)))
+    rows = rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int")).sortWithinPartitions("slot")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
