@@ -182,10 +182,13 @@ def test_page_text_without_an_article(spark):
         ('<article><p>In</p><div class="ad">Out</div><ul class="x comment-list"><li>Out</ul></article>', "In"),
         ('<article><p>In</p></article><div id="comments"><article>Out</article></div><div class="sidebar"><article>Out</article></div>', "In"),
         ('<nav><article>Out</article></nav><p>In</p>', "In"),
+        ('<article><p>In <span class="ad">Out <span>out</span> out</span>side</p><span class="ad">Out</span></article>', "In side"),
+        ('<article><p>In</p><section id="comments">Out</section><div class="reader-comments">Out</div><div class="promo-box-wide">Out</div></article>', "In"),
+        ("<div>" * 50_000 + "In", "In"),
     ],
 )
 def test_page_text_below_telling_names(page, wanted):
-    assert html_text._main(page, set()) == wanted
+    assert html_text.main_text(page) == wanted
 
 
 def test_template_confirms_doubtful_names_in_articles(spark):
@@ -195,6 +198,18 @@ def test_template_confirms_doubtful_names_in_articles(spark):
     assert found[3] == "3\n3 found\nSame"
 
 
+def test_template_survives_other_layouts_and_copies(spark):
+    """Made-up pages: a notice of two paragraphs, an empty page, another layout, and copies that are no template."""
+    page = "<body><div class=x><p>Mind the step.</p><p>Doors close.</p></div><div class=y><h2>Part</h2><p>{n} is a text of its own.</p><p>Last</p></div></body>"
+    rows = [(i, "http://a.b/", page.replace("{n}", str(i))) for i in range(3)] + [(3, "http://a.b/", None), (4, "http://a.b/", "<body><div class=x><p>Else</p></div>")]
+    rows += [(i, "http://copies/", "<body><div class=x><p>Copied text</p><p>More</p></div>") for i in range(5, 9)] + [(9, "http://one/", page)]
+    found = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "1 is a text of its own.\nLast"
+    assert (found[3], found[4]) == ("", "Else")
+    assert {found[i] for i in range(5, 9)} == {"Copied text\nMore"}
+    assert found[9].startswith("Mind the step.\nDoors close.\nPart\n")
+
+
 def test_chat_events_fold_into_messages(spark):
     rows = [  # made-up conversations; the second one tries to forge marks
         (1, 0, "message", "user", "Hi"), (1, 1, "message", "assistant", ""), (1, 2, "delta", "assistant", "He"), (1, 3, "regenerate", "assistant", None),
