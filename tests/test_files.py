@@ -96,6 +96,38 @@ def test_workbook_rows_and_types(spark, scratch):
     assert first[1] == {0: "cover"}
 
 
+def test_long_sheets_are_read_in_bounded_memory(scratch):
+    """A made-up sheet: five times the rows take no more memory beyond their packed file."""
+    import tracemalloc
+
+    from tests.helpers import write_workbook
+
+    peaks = []
+    for size in (20_000, 100_000):
+        path = os.path.join(scratch, f"{size}.xlsx")
+        write_workbook(path, ["Samples"], ["STN_ID", "TEMP_C"], ([float(i), 20.5] for i in range(size)))
+        with open(path, "rb") as f:
+            content = f.read()
+        tracemalloc.start()
+        rows = last = 0
+        for last, cells in sheet_rows(content, 2):
+            rows += 1
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert (rows, last, cells) == (size + 2, size + 2, {0: size - 1.0, 1: 20.5})
+    assert peaks[1] < 1.5 * peaks[0] + 100_000
+
+
+def test_rows_of_all_batches_of_a_sheet_arrive(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tests.helpers import write_workbook
+
+    write_workbook(os.path.join(scratch, "book.xlsx"), ["Samples"], ["STN_ID"], [[f"S{i}"] for i in range(12_000)])
+    df = read_workbooks(spark, scratch, T.StructType([T.StructField("stn_id", T.StringType())]), sheet=2, skip=1)
+    assert sorted((r["_row"], r["stn_id"]) for r in df.collect()) == [(i + 3, f"S{i}") for i in range(12_000)]
+
+
 def test_batch_publish_writes_every_output(spark, scratch):
     from tests.conftest import data_dir
     from tidewater.plans import report
