@@ -1,6 +1,7 @@
 """Text operators against plain versions, exact round trips and held-out labels."""
 
 import collections
+import glob
 import math
 import os
 import random
@@ -91,11 +92,12 @@ def test_plan_places_every_piece():
             assert sum(n for _, n in places) == max(o + n for o, n in places) <= capacity
 
 
-def test_shards_give_back_every_token(spark):
+def test_shards_give_back_every_token(spark, scratch):
     path, texts = queries.tokenizer_path(), ODD_TEXTS[:7]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = tables.written(shards.training_order(docs, path, length=16, per_shard=4), "shards")
-    rows = shards.read_from(found, 0, length=16, per_shard=4).collect()
+    folder = os.path.join(scratch, "shards")
+    shards.write_shards(docs, folder, path, length=16, per_shard=4)
+    rows = shards.read_from(spark, folder, 0, length=16, per_shard=4).collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
     read = collections.defaultdict(bytes)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
@@ -103,8 +105,22 @@ def test_shards_give_back_every_token(spark):
     encode = Tokenizer.from_file(path).encode
     for i, t in enumerate(texts):
         assert np.frombuffer(read[i], "<u2").tolist() == [*encode(t or "", add_special_tokens=False).ids, 1]
-    late = shards.read_from(found, 6, length=16, per_shard=4).collect()
+    late = shards.read_from(spark, folder, 6, length=16, per_shard=4).collect()
     assert sorted(r.slot for r in late) == list(range(6, len(rows)))
+    for r in rows:  # a reader without Spark finds each record by its slot
+        (file,) = glob.glob(os.path.join(folder, f"shard={r.slot // 4}", "part-*"))
+        with open(file, "rb") as f:
+            f.seek(r.slot % 4 * 32)
+            assert f.read(32) == bytes(r.ids).ljust(32, b"\0")
+
+
+def test_shards_of_odd_rows(spark):
+    path = queries.tokenizer_path()
+    found = shards.training_order(frame(spark, ODD_TEXTS), path, length=16, per_shard=64).collect()
+    ids = [i for r in found for i in r.doc_ids]
+    assert set(ids) == {None, *(i for i in range(len(ODD_TEXTS)) if i % 5)}
+    assert all(len(r.data) == 32 * len(r.doc_ids) == 32 * len(r.tokens) and r.first_slot == 64 * r.shard for r in found)
+    assert shards.training_order(frame(spark, []), path).count() == 0
 
 
 def test_permutation_is_complete():

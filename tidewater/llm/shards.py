@@ -3,13 +3,19 @@
 Every sequence gets a slot of its own, from 0 to their number less 1, by a
 keyed permutation: a Feistel network over the next power of four, applied
 again until it falls into the range. So the order is random, needs no sort key
-in memory, and any slot can be computed again from the key. Ranges of slots
-are written as shards. A reader that stopped after some slot goes on at a known
-shard and byte.
-
-A record holds the token ids of (a part of) one document as unsigned 16-bit
-numbers, little-endian, filled up with ``pad_id``. Null and empty texts have
-only the end token. Repeated rows are written each. Null ids are kept.
+in memory, and any slot can be computed again from the key. Each range of slots
+is written as one file, ``shard=<number>/part-*``. Spark moves a file to its
+place when its task has ended, so a repeated task leaves no half or double file.
+
+A file begins with its records, all of the same size: slot ``s`` is in shard
+``s // per_shard``, at byte ``(s % per_shard) * 2 * length``, where a reader that
+stopped goes on. A record holds the token ids of (a part of) one document as
+unsigned 16-bit numbers, little-endian, filled up with ``pad_id``. After the
+records come, for each of them: 8 bytes for the document's id, 4 for the number
+of its part, 4 for its ids without padding, and 1 that is 0 if the document has
+no id. A line feed ends the file.
+
+Null and empty texts have only the end token. Repeated rows are written each.
 """
 
 from __future__ import annotations
@@ -19,16 +25,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.grams import mix
 from tidewater.llm.tables import written
 from tidewater.llm.tokens import encoder
+from tidewater.session import fresh_path
 
 ROUNDS = 6
 BROADCAST_FILES = 100_000
 TASK_BYTES = 16 << 20  # of the records that one task gathers into shards
+NOTE_BYTES = 17  # after the records, for each of them
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -81,13 +89,15 @@ def _records(doc_ids: pa.Array, texts: list[bytes], length: int, pad_id: int) ->
     return pa.RecordBatch.from_arrays([doc_ids.take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(tokens.astype(np.int32)), record], ["doc_id", "piece", "tokens", "record"])
 
 
-def training_order(docs: DataFrame, tokenizer: str, length: int = 512, per_shard: int = 1024, key: int = 1) -> DataFrame:
-    """One row per shard: shard, first_slot, doc_ids, pieces, tokens and data.
+def training_order(docs: DataFrame, tokenizer: str, length: int = 512, per_shard: int = 8192, key: int = 1) -> DataFrame:
+    """Write all documents to shard files in a new shared folder; one row per shard, see :func:`shard_files`."""
+    folder = fresh_path(docs.sparkSession, "shards")
+    write_shards(docs, folder, tokenizer, length, per_shard, key)
+    return shard_files(docs.sparkSession, folder, length, per_shard)
 
-    ``data`` holds the records of slots ``first_slot``, ``first_slot + 1`` ...
-    one after the other, 2 * ``length`` bytes each. The arrays tell which part
-    of which document is in each of them, and how many ids are not padding.
-    """
+
+def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = 512, per_shard: int = 8192, key: int = 1) -> None:
+    """Write all documents to the new folder ``folder``, as records in the random order of ``key``."""
     stored = written(records(docs, tokenizer, length), "records").select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     files = written(stored.groupBy("file").count(), "files")
     size = files.agg(F.sum("count")).first()[0] or 0
@@ -120,22 +130,53 @@ def training_order(docs: DataFrame, tokenizer: str, length: int = 512, per_shard
         if held:
             yield _shard(held)
 
-    return rows.mapInArrow(gather, "shard long, first_slot long, doc_ids array<long>, pieces array<int>, tokens array<int>, data binary")
+    # text files hold the bytes as they are
+    files = rows.mapInArrow(gather, "shard long, content binary").select("shard", F.col("content").cast("string"))
+    files.write.partitionBy("shard").text(folder)
 
 
 def _shard(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The content of one shard's file, but for the line feed."""
     table = pa.Table.from_batches(rows)
-    lists = [pa.array([table[c].to_pylist()], pa.list_(table.schema.field(c).type)) for c in ("doc_id", "piece", "tokens")]
-    data = b"".join(table["record"].to_pylist())
-    return pa.RecordBatch.from_arrays(
-        [table["shard"].combine_chunks()[:1], table["slot"].combine_chunks()[:1], *lists, pa.array([data], pa.binary())],
-        ["shard", "first_slot", "doc_ids", "pieces", "tokens", "data"],
-    )
+    notes = [table["doc_id"].fill_null(0), table["piece"], table["tokens"], table["doc_id"].is_valid().cast(pa.int8())]
+    data = b"".join(table["record"].to_pylist() + [x.to_numpy().tobytes() for x in notes])
+    return pa.RecordBatch.from_arrays([table["shard"].combine_chunks()[:1], pa.array([data], pa.binary())], ["shard", "content"])
+
 
+def shard_files(spark: SparkSession, folder: str, length: int = 512, per_shard: int = 8192, first: int = 0) -> DataFrame:
+    """The shards in ``folder`` from number ``first`` on: shard, first_slot, path, doc_ids, pieces, tokens and data.
 
-def read_from(shards: DataFrame, slot: int, length: int = 512, per_shard: int = 1024) -> DataFrame:
+    ``data`` holds the records of slots ``first_slot``, ``first_slot + 1`` ...
+    one after the other, 2 * ``length`` bytes each. The arrays tell which part
+    of which document is in each of them, and how many ids are not padding.
+    Files of earlier shards are not opened.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    if "shard" not in files.columns:  # there was nothing to write
+        files = files.withColumn("shard", F.lit(None).cast("long"))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, path, content in zip(*batch.columns, strict=True):
+                content = content.as_buffer()
+                size = content.size // (2 * length + NOTE_BYTES)
+                at, notes = size * 2 * length, []
+                for kind in ("<i8", "<i4", "<i4", "i1"):
+                    notes.append(np.frombuffer(content, kind, size, at))
+                    at += notes[-1].nbytes
+                arrays = [pa.array(notes[0], mask=notes[3] == 0), pa.array(notes[1]), pa.array(notes[2])]
+                lists = [pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), x) for x in arrays]
+                data = pa.array([content[: size * 2 * length].to_pybytes()], pa.binary())
+                numbers = [pa.array([x], pa.int64()) for x in (shard.as_py(), shard.as_py() * per_shard)]
+                yield pa.RecordBatch.from_arrays([*numbers, pa.array([path.as_py()]), *lists, data], ["shard", "first_slot", "path", "doc_ids", "pieces", "tokens", "data"])
+
+    rows = files.where(F.col("shard") >= first).select(F.col("shard").cast("long"), "path", "content")
+    return rows.mapInArrow(parts, "shard long, first_slot long, path string, doc_ids array<long>, pieces array<int>, tokens array<int>, data binary")
+
+
+def read_from(spark: SparkSession, folder: str, slot: int, length: int = 512, per_shard: int = 8192) -> DataFrame:
     """(slot, doc_id, piece, ids) from ``slot`` on; earlier shards are not read."""
-    rows = shards.where(F.col("shard") >= slot // per_shard)
+    rows = shard_files(spark, folder, length, per_shard, slot // per_shard)
     rows = rows.select("first_slot", "data", F.posexplode(F.arrays_zip("doc_ids", "pieces", "tokens")).alias("i", "of"))
     at: Column = F.substring("data", F.col("i") * (2 * length) + 1, F.col("of.tokens") * 2)
     return rows.select((F.col("first_slot") + F.col("i")).alias("slot"), F.col("of.doc_ids").alias("doc_id"), F.col("of.pieces").alias("piece"), at.alias("ids")).where(F.col("slot") >= slot)
