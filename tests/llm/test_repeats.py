@@ -1,6 +1,10 @@
 """Passages that earlier documents hold too, against plain versions."""
 
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
+import zstandard
 
 from tidewater.llm import substring_dedup, suffixes
 
@@ -19,6 +23,26 @@ def test_groups_of_suffixes_match_sorted_suffixes():
             assert begins.tolist() == [True] + [common_prefix(text[a:], text[b:]) < least for a, b in zip(wanted, wanted[1:], strict=False)]
 
 
+def test_sorting_gives_the_first_groups():
+    text = np.random.default_rng(2).integers(97, 123, 4000, np.uint8).tobytes() * 2
+    order, begins, shared = suffixes.suffix_order(np.frombuffer(text, np.uint8), 50)
+    assert shared > 25  # fewer than half of the rounds remain
+    assert begins.tolist() == [True] + [common_prefix(text[a:], text[b:]) < shared for a, b in pairwise(order.tolist())]
+
+
+def test_a_part_is_indexed_once_however_many_blocks_send_to_it(monkeypatch):
+    # made-up segments: 300 blocks send one each to the same shelf
+    calls = []
+    plain_starts = suffixes.common_starts
+    monkeypatch.setattr(substring_dedup, "common_starts", lambda text, least: calls.append(len(text)) or plain_starts(text, least))
+    numbers = lambda n, kind: np.array([n], kind).tobytes()
+    rows = [(i, 0, numbers(7, np.int32), numbers(i, np.int64), numbers(60, np.int32), zstandard.compress(b"ab" * 30)) for i in range(300)]
+    part = pa.Table.from_batches([substring_dedup._batch(rows, substring_dedup._SEGMENTS)])
+    answers = list(substring_dedup._repeated_windows(part, 50))
+    assert calls == [60]
+    assert [np.unpackbits(np.frombuffer(a, np.uint8), count=11).all() for _, _, a in answers] == [False] + [True] * 299
+
+
 def plain(rows, least):
     """(id, text length, removed bytes, spans, kept) by looking every run of bytes up."""
     rows = [(i if i is not None else substring_dedup.NO_ID, (t or "").encode()) for i, t in rows]
