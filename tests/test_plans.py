@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tidewater.operators.nearest import least_distances
 from tidewater.plans import combined, nwis, report, ridoh, wqp
 
 from tests.conftest import data_dir
@@ -42,3 +43,9 @@ def test_health_department_curation_is_one_shuffle(spark):
     # One exchange for the per-station-day aggregate; the site list goes by broadcast.
     shuffles = [line for line in text.splitlines() if re.match(r"^\(\d+\) Exchange", line)]
     assert len(shuffles) == 1
+
+
+def test_distances_are_compared_without_sorting(spark):
+    pairs = spark.createDataFrame([(1.0, 2.0, 3.0, "p")], "lat double, long double, distance_km double, _id string")
+    text = plan(least_distances(pairs))
+    assert "HashAggregate" in text and "SortAggregate" not in text and "_id" not in text.split("HashAggregate")[-1]

@@ -35,6 +35,16 @@ def _cube(lat: Column, long: Column, edge: float | Column) -> dict[str, Column]:
     return {axis: F.floor(value / edge) for axis, value in point.items()}
 
 
+def least_distances(pairs: DataFrame) -> DataFrame:
+    """The least distance of each position.
+
+    Only numbers are compared, so a task holds a row per position. Ids are
+    text, which would make Spark sort all pairs; they are compared afterwards,
+    for the nearest places alone.
+    """
+    return pairs.groupBy("lat", "long").agg(F.min("distance_km").alias("_least"))
+
+
 def nearest(positions: DataFrame, places: DataFrame, place_id: str) -> DataFrame:
     """Add to each of ``positions`` the id of the nearest of ``places`` and ``distance_km``.
 
@@ -49,6 +59,7 @@ def nearest(positions: DataFrame, places: DataFrame, place_id: str) -> DataFrame
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
+    positions = stored(positions)
     located = lambda df: df.where(F.col("lat").between(-90, 90) & (F.abs("long") <= 360))
     places = stored(located(places).groupBy(F.col("lat").alias("_lat"), F.col("long").alias("_long")).agg(F.min(place_id).alias("_id")))
     points = located(positions).select("lat", "long").distinct()
@@ -60,14 +71,20 @@ def nearest(positions: DataFrame, places: DataFrame, place_id: str) -> DataFrame
         around = F.explode(F.sequence(F.lit(-1), F.lit(1)))
         points = stored(points)
         for edge in reversed(EDGES[: first + 1]):
-            near = points.withColumns(_cube(F.col("lat"), F.col("long"), edge))
-            for axis in ("_x", "_y", "_z"):
-                near = near.withColumn("_step", around).withColumn(axis, F.col(axis) + F.col("_step"))
-            pairs = near.join(places.withColumns(_cube(F.col("_lat"), F.col("_long"), edge)), ["_x", "_y", "_z"])
-            distance = great_circle_km(F.col("lat"), F.col("long"), F.col("_lat"), F.col("_long"))
-            best = pairs.groupBy("lat", "long").agg(F.min(F.struct(distance.alias("distance_km"), "_id")).alias("_best"))
+            there = places.withColumns(_cube(F.col("_lat"), F.col("_long"), edge))
+
+            def pairs(points: DataFrame) -> DataFrame:
+                near = points.withColumns(_cube(F.col("lat"), F.col("long"), edge))
+                for axis in ("_x", "_y", "_z"):
+                    near = near.withColumn("_step", around).withColumn(axis, F.col(axis) + F.col("_step"))
+                distance = great_circle_km(F.col("lat"), F.col("long"), F.col("_lat"), F.col("_long"))
+                return near.join(there, ["_x", "_y", "_z"]).withColumn("distance_km", distance)
+
+            least = least_distances(pairs(points))
             # an edge is a straight line through the sphere, so the way round is a little longer
-            sure = stored(best.where((F.col("_best.distance_km") <= edge * EARTH_KM * (1 - 1e-9)) | F.lit(edge == EDGES[0])))
+            least = stored(least.where((F.col("_least") <= edge * EARTH_KM * (1 - 1e-9)) | F.lit(edge == EDGES[0])))
+            nearest_ones = pairs(least).where(F.col("distance_km") <= F.col("_least") * (1 + 1e-12))
+            sure = stored(nearest_ones.groupBy("lat", "long").agg(F.min(F.struct("distance_km", "_id")).alias("_best")))
             found = sure if found is None else found.unionByName(sure)
             points = stored(points.join(sure, ["lat", "long"], "left_anti"))
             if points.isEmpty():
