@@ -49,3 +49,10 @@ def test_distances_are_compared_without_sorting(spark):
     pairs = spark.createDataFrame([(1.0, 2.0, 3.0, "p")], "lat double, long double, distance_km double, _id string")
     text = plan(least_distances(pairs))
     assert "HashAggregate" in text and "SortAggregate" not in text and "_id" not in text.split("HashAggregate")[-1]
+
+
+@pytest.mark.parametrize("job", [report.map_markers_job])
+def test_summary_rows_are_spread_before_they_are_sorted(spark, job):
+    text = plan(job(spark, data_dir("sf0.001")))
+    tree = text.split("\n\n")[0]
+    assert tree.index("SortAggregate") < tree.index("Union", tree.index("SortAggregate")) and "REBALANCE_PARTITIONS" in text
