@@ -51,7 +51,7 @@ def test_distances_are_compared_without_sorting(spark):
     assert "HashAggregate" in text and "SortAggregate" not in text and "_id" not in text.split("HashAggregate")[-1]
 
 
-@pytest.mark.parametrize("job", [report.map_markers_job, combined.station_catalog_job, report.station_markers_job])
+@pytest.mark.parametrize("job", [report.map_markers_job, combined.station_catalog_job, report.station_markers_job, combined.station_summary_job])
 def test_summary_rows_are_spread_before_they_are_sorted(spark, job):
     text = plan(job(spark, data_dir("sf0.001")))
     tree = text.split("\n\n")[0]
