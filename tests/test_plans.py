@@ -56,3 +56,9 @@ def test_summary_rows_are_spread_before_they_are_sorted(spark, job):
     text = plan(job(spark, data_dir("sf0.001")))
     tree = text.split("\n\n")[0]
     assert tree.index("SortAggregate") < tree.index("Union", tree.index("SortAggregate")) and "REBALANCE_PARTITIONS" in text
+
+
+def test_distinct_lines_are_spread_before_they_are_compared(spark):
+    text = plan(wqp.wqp_distinct_results_job(spark, data_dir("sf0.001")))
+    steps = re.findall(r"^\(\d+\) (\w+)", text, re.M)
+    assert steps.index("Exchange") < steps.index("HashAggregate") and steps.count("Exchange") == 1
