@@ -1,5 +1,6 @@
 """File round trips: delimited exports, extra-site lists and workbooks."""
 
+import threading
 import datetime as dt
 import os
 
@@ -181,3 +182,12 @@ def test_refresh_switches_readers_to_a_complete_version(spark, scratch):
     assert stations(old) == first  # who began to read before still has the old table
     publish_observations(made(), table, ["WQP", "buzzards"])
     assert stations(read_observations(spark, table)) == []
+
+
+def test_independent_outputs_are_written_side_by_side(spark, scratch, monkeypatch):
+    from tidewater.plans import publish
+
+    two = threading.Barrier(2, timeout=120)  # a step waits here until another one has begun
+    plain = publish.write_validated
+    monkeypatch.setattr(publish, "write_validated", lambda rows, path: (two.wait(), plain(rows, path)))
+    publish.publish(spark, data_dir("sf0.001"), scratch)
