@@ -1,8 +1,8 @@
 """File round trips: delimited exports, extra-site lists and workbooks."""
 
-import threading
 import datetime as dt
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -185,6 +185,7 @@ def test_refresh_switches_readers_to_a_complete_version(spark, scratch):
 
 
 def test_independent_outputs_are_written_side_by_side(spark, scratch, monkeypatch):
+    from tests.conftest import data_dir
     from tidewater.plans import publish
 
     two = threading.Barrier(2, timeout=120)  # a step waits here until another one has begun
