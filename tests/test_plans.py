@@ -62,3 +62,15 @@ def test_distinct_lines_are_spread_before_they_are_compared(spark):
     text = plan(wqp.wqp_distinct_results_job(spark, data_dir("sf0.001")))
     steps = re.findall(r"^\(\d+\) (\w+)", text, re.M)
     assert steps.index("Exchange") < steps.index("HashAggregate") and steps.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [wqp.curate_wqp_job, ridoh.curate_ridoh_job])
+def test_lines_are_dealt_by_group_before_they_are_added_up(spark, job):
+    text = plan(job(spark, data_dir("sf0.001")))
+    steps = re.findall(r"^\(\d+\) (\w+)", text, re.M)
+    assert "REPARTITION_BY_NUM" in text and steps.index("Exchange") < min(i for i, s in enumerate(steps) if s.endswith("Aggregate"))
+
+
+@pytest.mark.parametrize("job", [combined.station_summary_job])
+def test_summaries_take_dealt_lines_of_both_large_sources(spark, job):
+    assert plan(job(spark, data_dir("sf0.001"))).count("REPARTITION_BY_NUM") >= 2
