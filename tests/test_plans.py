@@ -71,6 +71,6 @@ def test_lines_are_dealt_by_group_before_they_are_added_up(spark, job):
     assert "REPARTITION_BY_NUM" in text and steps.index("Exchange") < min(i for i, s in enumerate(steps) if s.endswith("Aggregate"))
 
 
-@pytest.mark.parametrize("job", [combined.station_summary_job, combined.station_catalog_job])
+@pytest.mark.parametrize("job", [combined.station_summary_job, combined.station_catalog_job, report.station_markers_job])
 def test_summaries_take_dealt_lines_of_both_large_sources(spark, job):
     assert plan(job(spark, data_dir("sf0.001"))).count("REPARTITION_BY_NUM") >= 2
