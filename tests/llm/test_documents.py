@@ -310,3 +310,12 @@ def test_long_runs_of_letters_and_long_words(spark):
     names = spark.createDataFrame([("cheap" + word + "pills",), ("xqz" * 30 + "cheap",), ("qx" * 500_000 + "pills",)], "name string")
     found = {len(r.name): r.parts for r in url_filter.split_names(names, words, -8.0).collect()}
     assert found == {60: ["cheap", word, "pills"], 95: ["xqz" * 30, "cheap"], 1_000_005: ["qx" * 500_000, "pills"]}
+
+
+def test_template_words_are_found_in_texts_that_vary(spark):
+    """Made-up pages: a notice that is longer on some pages, and a line with a slot between words of the template."""
+    page = "<body><div class=x>Mind the step{more}</div><div class=y>Page {n} of many</div><p>{n} is a text of its own.</p></body>"
+    more = "<div class=z>Doors close</div>"
+    rows = [(i, f"http://a.b/{i}", page.replace("{n}", str(i)).replace("{more}", more if i < 6 else "")) for i in range(8)]
+    found = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Page {i} of many\n{i} is a text of its own." for i in range(8)}
