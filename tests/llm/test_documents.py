@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
@@ -141,6 +142,20 @@ def test_copies_follow_the_rates(spark):
     assert mixing.mixed(frame(spark, [])).count() == 0
 
 
+def test_tasks_leave_no_words_in_memory(spark):
+    """Processes go on to other work after a task, so what they keep would be missing there."""
+    path = queries.tokenizer_path()
+    docs = frame(spark, [f"word{chr(97 + i % 26)} other{chr(97 + i // 26)}" for i in range(400)]).repartition(4)
+
+    def known(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(tokens.encoder(path).words)])], ["n"])
+
+    for made in (packing.pieces(docs, path), shards.records(docs, path, 16)):
+        made.write.format("noop").mode("overwrite").save()
+        assert {r.n for r in spark.range(400).repartition(4).mapInArrow(known, "n long").collect()} == {1}
+
+
 def test_toxicity_on_held_out_labels(spark):
     root = data_dir("sf0.1")
     scored = queries.document_toxicity(spark, root).where("held_out").join(spark.read.parquet(os.path.join(root, "labels.parquet")), "doc_id").collect()
