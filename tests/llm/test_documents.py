@@ -156,6 +156,18 @@ def test_tasks_leave_no_words_in_memory(spark):
         assert {r.n for r in spark.range(400).repartition(4).mapInArrow(known, "n long").collect()} == {1}
 
 
+def test_latin_words_are_encoded_by_the_model(monkeypatch):
+    """Made-up words with capitals, accents and marks; none of them needs the tokenizer's other steps."""
+    path, rng = queries.tokenizer_path(), random.Random(2)
+    plain, encoder = Tokenizer.from_file(path), tokens.Encoder(path)
+    together = []
+    monkeypatch.setattr(encoder, "_learn_together", together.extend)
+    for _ in range(3000):
+        words = ["".join(rng.choices("abcxyzABCßàéöñÿÜÉþ", k=rng.randint(1, 9))) + rng.choice(["", "", "***", "!", ".$"]) for _ in range(4)]
+        assert np.frombuffer(encoder.encode(" ".join(words)), "<u4").tolist() == plain.encode(" ".join(words), add_special_tokens=False).ids, words
+    assert not together
+
+
 def test_toxicity_on_held_out_labels(spark):
     root = data_dir("sf0.1")
     scored = queries.document_toxicity(spark, root).where("held_out").join(spark.read.parquet(os.path.join(root, "labels.parquet")), "doc_id").collect()
